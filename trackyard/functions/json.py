@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Spark variant schema names of JSON integers that fit in 64 bits.
-_INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
 
 # Text that reads as a number: optional sign, digits with an optional fraction, optional exponent.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -36,19 +35,34 @@ def as_object(v: Column) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))
 
 
+# Leading word of a variant schema name, mapped to its JSON kind.
+_KINDS = {
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "INT": "integer",
+    "SMALLINT": "integer",
+    "TINYINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+}
+
+
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+
+
 def kind(v: Column) -> Column:
-    """JSON kind of a variant: object, array, string, boolean, integer, number, null; NULL if absent."""
-    s = F.call_function("schema_of_variant", v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.isin(*_INTEGER_SCHEMAS), "integer")
-        .otherwise("number")
-    )
+    """JSON kind of a variant: object, array, string, boolean, integer, number, null; NULL if absent.
+
+    One ``schema_of_variant`` call and one map lookup, to keep generated code small.
+    """
+    word = F.regexp_extract(F.call_function("schema_of_variant", v), r"^[A-Z]+", 0)
+    return F.try_element_at(_kind_map(), word)
 
 
 def is_text_list(v: Column) -> Column:

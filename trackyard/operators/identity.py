@@ -106,22 +106,28 @@ def identity_edges(kept: DataFrame, users: DataFrame) -> DataFrame:
     return rec.unionByName(sig).unionByName(first).unionByName(second).distinct()
 
 
-def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 100) -> DataFrame:
     """Label every user with the smallest user id of its connected component.
 
     Min-label propagation over the bipartite user-name graph: each round moves
-    labels user -> name -> user with two joins and two aggregates, until no
-    label changes. Lineage is cut with reliable checkpoints every few rounds.
+    labels user -> name -> user with two joins and two aggregates, then jumps
+    every label to its own label's label, so long chains converge in a
+    logarithmic number of rounds. Each round is checkpointed to the shared
+    checkpoint folder, which keeps plans small and lets a lost executor
+    recompute only the current round.
     """
     nodes = edges.select("u").unionByName(users.select(F.col("id").alias("u"))).distinct()
-    labels = nodes.select("u", F.col("u").alias("label"))
-    for i in range(max_iter):
+    labels = nodes.select("u", F.col("u").alias("label")).checkpoint(eager=True)
+    for _ in range(max_iter):
         by_name = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("label"))
         cand = edges.join(by_name, "n").groupBy("u").agg(F.min("label").alias("cand"))
-        new = labels.join(cand, "u", "left").select("u", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = labels.join(cand, "u", "left").select(
+            "u", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
+        parent = new.select(F.col("u").alias("label"), F.col("label").alias("grand"))
+        new = new.join(parent, "label", "left").select(
+            "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+        ).checkpoint(eager=True)
         changed = new.alias("a").join(labels.alias("b"), "u").filter(F.col("a.label") != F.col("b.label")).limit(1).count()
-        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -130,7 +136,7 @@ def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 64, chec
 
 def identity_components(kept: DataFrame, users: DataFrame) -> DataFrame:
     """Connected identity clusters over user ids and distinct-id texts, one row per node."""
-    edges = identity_edges(kept, users).cache()
+    edges = identity_edges(kept, users).checkpoint(eager=True)
     labels = connected_users(edges, users)
     user_nodes = labels.select(F.lit("user").alias("node_kind"), F.col("u").cast("string").alias("node"), F.col("label").alias("component_id"))
     name_nodes = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("component_id")).select(

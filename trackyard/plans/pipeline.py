@@ -1,7 +1,7 @@
 """The batch pipeline over one data folder: cleaned records and the derived event rows.
 
 The cleaned record frame is the one fan-out point: rejects, events, signups and
-profile changes all read it, so it is persisted once per run instead of
+profile changes all read it, so it is written once per run instead of
 re-parsing the JSON for every branch.
 """
 
@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackyard.operators import clean as C
 from trackyard.operators import events as E
 from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
-from trackyard.session import ensure_checkpoint_dir, prepare
+from trackyard.session import ensure_checkpoint_dir, prepare, run_folder
 from trackyard.sources.tables import TableFolder
 
 _PIPELINES: dict = {}
@@ -38,19 +37,47 @@ def default_checkpoint_dir(spark: SparkSession) -> str:
 class Pipeline:
     """Cleaned records, event rows and stitched events of one log and its stored tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, project_id: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, project_id: int = 2, log: DataFrame | None = None, tag: str = ""):
         self.spark = prepare(spark)
         ensure_checkpoint_dir(spark, default_checkpoint_dir(spark))
         self.tables = TableFolder(spark, folder)
         self.settings = self.tables.settings(project_id)
+        self._log = log
+        self.tag = tag
+
+    @property
+    def log(self) -> DataFrame:
+        """The log this run reads: one row per distinct position."""
+        return self._log if self._log is not None else self.tables.log()
 
     # -- cleaning -----------------------------------------------------------
 
+    @cached_property
+    def work_dir(self) -> str:
+        """Folder of this run's intermediate tables, under the shared checkpoint folder."""
+        return run_folder(self.spark, self.tables.base, str(self.settings.project_id), self.tag)
+
+    def materializer(self, prefix: str):
+        """A function that writes an intermediate table under this run's folder and reads it back."""
+
+        def write(df: DataFrame, name: str) -> DataFrame:
+            path = f"{self.work_dir}/{prefix}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+
+        return write
+
     @cached_property
     def records(self) -> DataFrame:
-        """One row per distinct log position with the cleaning results (persisted)."""
-        df = C.clean(self.tables.log(), self.settings)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        """One row per distinct log position with the cleaning results.
+
+        Written once as Parquet in the shared folder and read back: every branch
+        reads it, later stages prune it to the columns they use, and the long
+        cleaning lineage is cut.
+        """
+        path = f"{self.work_dir}/records"
+        C.clean(self.log, self.settings).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @property
     def kept(self) -> DataFrame:
@@ -87,18 +114,26 @@ class Pipeline:
     def signups(self) -> DataFrame:
         return I.signups(self.events_branch)
 
-    def stitched_events(self) -> DataFrame:
-        """Stored and new event rows with user ids after backfill; ``old_user_id`` keeps the sent id."""
+    def stitched_events(self, added: list[tuple[str, str]] = ()) -> DataFrame:
+        """Stored and new event rows with user ids after backfill; ``old_user_id`` keeps the sent id.
+
+        ``added`` lists new (column, type) pairs filled from the log's flat fields;
+        stored rows hold NULL in them.
+        """
+        from trackyard.functions.convert import to_new_column
+
         prop_cols = [c for c, _ in self.declared_event_properties]
         at = F.lit(self.run_time).cast("timestamp")
         log_rows = self.log_event_rows.select(
             "source_pos", "distinct_id", "type", "event", "time", "date", "row_id", "user_id",
             *[F.col(f"`{c}`") for c in prop_cols],
+            *[to_new_column(F.col("flat")[c], t).alias(c) for c, t in added],
             at.alias("synced_at"), F.col("seq"), order_key().alias("ord"), F.lit(False).alias("stored"),
         )
         stored = self.tables.event_store.select(
             "source_pos", "distinct_id", "type", "event", "time", "date", "row_id", "user_id",
             *[F.col(f"`{c}`") for c in prop_cols],
+            *[F.lit(None).cast(log_rows.schema[c].dataType).alias(c) for c, _ in added],
             "synced_at", "seq", F.lit(None).cast(log_rows.schema["ord"].dataType).alias("ord"), F.lit(True).alias("stored"),
         )
         rows = stored.unionByName(log_rows)
@@ -108,10 +143,10 @@ class Pipeline:
 
     @cached_property
     def events_table(self) -> DataFrame:
-        """The events table after this run (persisted): every stored row plus the new log events."""
+        """The events table after this run (written once): every stored row plus the new log events."""
         prop_cols = [c for c, _ in self.declared_event_properties]
         df = self.stitched_events().select(
             "source_pos", "distinct_id", "type", "event", "time", "date", "row_id", "user_id",
-            *[F.col(f"`{c}`") for c in prop_cols], "synced_at", "seq", "old_user_id",
+            *[F.col(f"`{c}`") for c in prop_cols], "synced_at", "seq", "old_user_id", "stored",
         )
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.materializer("events")(df, "table")

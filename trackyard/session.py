@@ -13,13 +13,14 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "trackyard", extra: dict | None = None) -> SparkSession:
     """A session for local runs and tests; on a cluster use the cluster's own builder."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
-    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.driver.memory", "8g")
     for k, v in {**REQUIRED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
