@@ -230,7 +230,7 @@ def route_by_type(df: DataFrame, settings: ProjectSettings) -> DataFrame:
     upd = F.lit(bool(settings.with_user_update))
     return df.withColumn(
         "route",
-        F.when(F.col("project_outcome") != "kept", F.lit(None).cast("string"))
+        F.when(~F.coalesce(F.col("project_outcome") == "kept", F.lit(False)), F.lit(None).cast("string"))
         .when(t.isin(*EVENT_TYPES) & F.col("time_ms").isNull(), "bad_time")
         .when(t == "track", "events")
         .when((t == "track_signup") & upd, "events_and_users")

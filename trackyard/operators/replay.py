@@ -215,7 +215,8 @@ def replay_component(pdf: pd.DataFrame, ids_only: bool) -> pd.DataFrame:
 
     out = []
     for rid, row in st.rows.items():
-        props = "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + v for k, v in sorted(row["props"].items())) + "}"
+        # Properties travel as one JSON object whose values are the compact JSON texts.
+        props = json.dumps(dict(sorted(row["props"].items())), ensure_ascii=False, separators=(",", ":"))
         w = row["last"]
         out.append(("row", str(rid), row["first_id"], row["second_id"], row["pos"], row["written"], props, None, None,
                     int(w[0]), int(w[1]), int(w[2]), int(w[3])))

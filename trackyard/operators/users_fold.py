@@ -144,7 +144,9 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
         touched.filter(F.col("second_id").isNotNull()).select(F.col("id").alias("u"), F.col("second_id").alias("n")))
     touched = materialize(touched, "touched")
     edges = materialize(rec_edges.unionByName(sig_edges).unionByName(row_edges).distinct(), "edges")
-    users = I.connected_users(edges, touched.select("id"))
+    # Every user id of the batch is a node, even one whose records name no other id.
+    nodes = touched.select("id").unionByName(log_inputs.filter(F.col("uid").isNotNull()).select(F.col("uid").alias("id")))
+    users = I.connected_users(edges, nodes)
     names = edges.join(users, "u").groupBy("n").agg(F.min("label").alias("label"))
 
     stored_in = touched.select(
@@ -180,8 +182,8 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
 
 def typed_users(snapshot: DataFrame, prop_columns: list[tuple[str, str]], zone: str) -> DataFrame:
     """Users rows with typed property columns converted from the raw values."""
-    pm = F.call_function("try_variant_get", F.call_function("try_parse_json", F.col("props")), F.lit("$"),
-                         F.lit("map<string,variant>"))
+    texts = F.from_json(F.col("props"), "map<string,string>")
+    pm = F.transform_values(texts, lambda k, v: F.call_function("try_parse_json", v))
     return snapshot.withColumn("pm", pm).select(
         "id", "first_id", "second_id", "source_pos", "synced_at",
         *[to_declared(F.col("pm")[c], t, zone).alias(c) for c, t in prop_columns],
