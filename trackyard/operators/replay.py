@@ -5,9 +5,10 @@ record without a user id reads which row currently holds its distinct id, so
 the users table cannot be computed by independent keyed aggregates. What a
 record can read or write is confined to its identity component (user ids and
 distinct ids linked by records and stored rows), so the replay is partitioned
-by component: Spark shuffles each component's stored rows and records to one
-group, and ``applyInPandas`` replays that group in arrival order. Different
-components replay in parallel on all executors.
+by component: Spark hash-partitions stored rows and records by component and
+sorts each partition by (component, order), and one ``mapInPandas`` pass per
+partition replays its components one after another. Different partitions
+replay in parallel on all executors.
 """
 
 from __future__ import annotations
@@ -111,109 +112,106 @@ class UsersState:
         return best
 
 
-def replay_component(pdf: pd.DataFrame, ids_only: bool) -> pd.DataFrame:
-    """Replay one component's stored rows and records in order; return rows and per-record outcomes."""
-    # Stored rows (phase 0) come first, then records in arrival order.
-    pdf = pdf.sort_values(["phase", "o0", "o1", "o2", "o3"], kind="mergesort")
-    st = UsersState(ids_only)
-    outcomes = []
-    for rec in pdf.itertuples(index=False):
-        order = (rec.o0, rec.o1, rec.o2, rec.o3)
-        t = rec.rtype
-        pos = rec.source_pos
-        if t == "stored":
-            rid = int(rec.uid)
-            row = st.ensure(rid)
-            st.set_identity(rid, "first_id", rec.first_id)
-            st.set_identity(rid, "second_id", rec.second_id)
-            stored = json.loads(rec.payload) if rec.payload else {}
-            row["props"] = {k: v for k, v in stored.items() if v is not None and v != "null"}
-            row["last"] = order
-            row["pos"] = pos
-            row["written"] = False
-            continue
-        if t == "identity":
-            rid = int(rec.uid)
-            st.ensure(rid)
-            st.set_identity(rid, "second_id" if rec.flag else "first_id", rec.distinct_id)
-            st.touch(rid, order, pos)
-            continue
-        if t == "signup":
-            u = int(rec.uid)
-            found = st.latest(st.by_first.get(rec.original_id))
-            if found is not None:
-                old = st.rows[found]
-                moved_first = old["first_id"]
-                moved_props = dict(old["props"])
-                st.delete(found)
-                row = st.ensure(u)
-                st.set_identity(u, "second_id", rec.distinct_id)
-                st.set_identity(u, "first_id", moved_first)
-                row["props"].update(moved_props)
-                st.touch(u, order, pos)
-                outcomes.append(("merge", u, moved_first, rec.distinct_id, pos, found))
-            else:
-                st.ensure(u)
-                st.set_identity(u, "first_id", rec.original_id)
-                st.set_identity(u, "second_id", rec.distinct_id)
-                st.touch(u, order, pos)
-                outcomes.append(("insert", u, rec.original_id, rec.distinct_id, pos, None))
-            continue
-        # Profile records: resolve the row, then apply.
-        if rec.uid is not None and not (isinstance(rec.uid, float) and pd.isna(rec.uid)):
-            rid, method = int(rec.uid), "user_id"
+def _apply(st: UsersState, rec, outcomes: list) -> None:
+    """Apply one stored row or record to the component state."""
+    order = (rec.o0, rec.o1, rec.o2, rec.o3)
+    t = rec.rtype
+    pos = rec.source_pos
+    if t == "stored":
+        rid = int(rec.uid)
+        row = st.ensure(rid)
+        st.set_identity(rid, "first_id", rec.first_id)
+        st.set_identity(rid, "second_id", rec.second_id)
+        stored = json.loads(rec.payload) if rec.payload else {}
+        row["props"] = {k: v for k, v in stored.items() if v is not None and v != "null"}
+        row["last"] = order
+        row["pos"] = pos
+        row["written"] = False
+        return
+    if t == "identity":
+        rid = int(rec.uid)
+        st.ensure(rid)
+        st.set_identity(rid, "second_id" if rec.flag else "first_id", rec.distinct_id)
+        st.touch(rid, order, pos)
+        return
+    if t == "signup":
+        u = int(rec.uid)
+        found = st.latest(st.by_first.get(rec.original_id))
+        if found is not None:
+            old = st.rows[found]
+            moved_first = old["first_id"]
+            moved_props = dict(old["props"])
+            st.delete(found)
+            row = st.ensure(u)
+            st.set_identity(u, "second_id", rec.distinct_id)
+            st.set_identity(u, "first_id", moved_first)
+            row["props"].update(moved_props)
+            st.touch(u, order, pos)
+            outcomes.append(("merge", u, moved_first, rec.distinct_id, pos, found))
         else:
-            rid = st.latest(st.by_second.get(rec.distinct_id))
-            method = "second_id"
-            if rid is None:
-                rid = st.latest(st.by_first.get(rec.distinct_id))
-                method = "first_id"
-            if rid is None:
-                method = "unknown_user"
-        outcomes.append(("resolve", rid, None, None, pos, method))
+            st.ensure(u)
+            st.set_identity(u, "first_id", rec.original_id)
+            st.set_identity(u, "second_id", rec.distinct_id)
+            st.touch(u, order, pos)
+            outcomes.append(("insert", u, rec.original_id, rec.distinct_id, pos, None))
+        return
+    # Profile records: resolve the row, then apply.
+    if rec.uid is not None and not (isinstance(rec.uid, float) and pd.isna(rec.uid)):
+        rid, method = int(rec.uid), "user_id"
+    else:
+        rid = st.latest(st.by_second.get(rec.distinct_id))
+        method = "second_id"
         if rid is None:
+            rid = st.latest(st.by_first.get(rec.distinct_id))
+            method = "first_id"
+        if rid is None:
+            method = "unknown_user"
+    outcomes.append(("resolve", rid, None, None, pos, method))
+    if rid is None:
+        return
+    if t == "profile_delete":
+        st.delete(rid)
+        return
+    if st.ids_only:
+        return
+    payload = json.loads(rec.payload) if rec.payload else {}
+    if t == "profile_unset":
+        if rid in st.rows:
+            row = st.rows[rid]
+            for name in payload:
+                if name not in IDENTITY_COLUMNS:
+                    row["props"].pop(name, None)
+            st.touch(rid, order, pos)
+        return
+    row = st.ensure(rid)
+    props = row["props"]
+    for name, vtext in payload.items():
+        if name in IDENTITY_COLUMNS or vtext is None or vtext == "null":
             continue
-        if t == "profile_delete":
-            st.delete(rid)
-            continue
-        if st.ids_only:
-            continue
-        payload = json.loads(rec.payload) if rec.payload else {}
-        if t == "profile_unset":
-            if rid in st.rows:
-                row = st.rows[rid]
-                for name in payload:
-                    if name not in IDENTITY_COLUMNS:
-                        row["props"].pop(name, None)
-                st.touch(rid, order, pos)
-            continue
-        row = st.ensure(rid)
-        props = row["props"]
-        for name, vtext in payload.items():
-            if name in IDENTITY_COLUMNS or vtext is None or vtext == "null":
-                continue
-            if t == "profile_set":
+        if t == "profile_set":
+            props[name] = vtext
+        elif t == "profile_set_once":
+            if name not in props:
+                props[name] = vtext
+        elif t == "profile_append":
+            if _is_text_list(vtext):
                 props[name] = vtext
-            elif t == "profile_set_once":
-                if name not in props:
-                    props[name] = vtext
-            elif t == "profile_append":
-                if _is_text_list(vtext):
-                    props[name] = vtext
-            elif t == "profile_increment":
-                delta = _as_decimal(vtext)
-                if delta is None:
+        elif t == "profile_increment":
+            delta = _as_decimal(vtext)
+            if delta is None:
+                continue
+            if name in props:
+                base = _as_decimal(props[name])
+                if base is None:
                     continue
-                if name in props:
-                    base = _as_decimal(props[name])
-                    if base is None:
-                        continue
-                else:
-                    base = Decimal(0)
-                props[name] = _decimal_json(base + delta)
-        st.touch(rid, order, pos)
+            else:
+                base = Decimal(0)
+            props[name] = _decimal_json(base + delta)
+    st.touch(rid, order, pos)
 
-    out = []
+
+def _finish(st: UsersState, outcomes: list, out: list) -> None:
+    """Append the component's final rows and per-record outcomes to ``out``."""
     for rid, row in st.rows.items():
         # Properties travel as one JSON object whose values are the compact JSON texts.
         props = json.dumps(dict(sorted(row["props"].items())), ensure_ascii=False, separators=(",", ":"))
@@ -228,21 +226,61 @@ def replay_component(pdf: pd.DataFrame, ids_only: bool) -> pd.DataFrame:
             out.append(("insert", str(rid), first, second, None, None, None, pos, None, None, None, None, None))
         else:
             out.append(("merge", str(rid), first, second, None, None, None, pos, str(extra), None, None, None, None))
-    cols = ["out", "id", "first_id", "second_id", "source_pos", "written", "props", "rec_pos", "method", "w0", "w1", "w2", "w3"]
-    frame = pd.DataFrame(out, columns=cols)
+
+
+_OUT_COLUMNS = ["out", "id", "first_id", "second_id", "source_pos", "written", "props", "rec_pos", "method",
+                "w0", "w1", "w2", "w3"]
+
+
+def _frame(out: list) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
     for c in ("w0", "w1", "w2", "w3"):
         frame[c] = frame[c].astype("Int64")
     return frame
 
 
-def replay(inputs: DataFrame, ids_only: bool = False) -> DataFrame:
-    """Run the ordered replay per identity component (``component`` column of ``inputs``)."""
+def replay_partition(batches, ids_only: bool, flush_rows: int = 50_000):
+    """Replay every component of a partition whose rows arrive sorted by (component, phase, order).
+
+    Components are replayed one after another in a single pass; only the
+    state of the current component is held, and output is flushed in chunks.
+    """
+    component = None
+    st = None
+    outcomes: list = []
+    out: list = []
+    for pdf in batches:
+        for rec in pdf.itertuples(index=False):
+            if st is None or rec.component != component:
+                if st is not None:
+                    _finish(st, outcomes, out)
+                st, outcomes, component = UsersState(ids_only), [], rec.component
+            _apply(st, rec, outcomes)
+        if len(out) >= flush_rows:
+            yield _frame(out)
+            out = []
+    if st is not None:
+        _finish(st, outcomes, out)
+    yield _frame(out)
+
+
+def replay_component(pdf: pd.DataFrame, ids_only: bool) -> pd.DataFrame:
+    """Replay one component's stored rows and records (any order); return rows and outcomes."""
+    pdf = pdf.sort_values(["phase", "o0", "o1", "o2", "o3"], kind="mergesort")
+    return pd.concat(list(replay_partition([pdf.assign(component=0)], ids_only)), ignore_index=True)
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay_component(pdf, ids_only)
 
+def replay(inputs: DataFrame, ids_only: bool = False) -> DataFrame:
+    """Run the ordered replay per identity component (``component`` column of ``inputs``).
+
+    Rows are hash-partitioned by component and sorted by (component, phase,
+    order) inside each partition; one Python pass per partition replays its
+    components back to back.
+    """
+    n = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inp = inputs.select(*REPLAY_INPUT_COLUMNS).withColumn("uid", F.col("uid").cast("string"))
-    out = inp.groupBy("component").applyInPandas(fn, REPLAY_OUTPUT_SCHEMA)
+    ordered = inp.repartition(n, "component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3")
+    out = ordered.mapInPandas(lambda it: replay_partition(it, ids_only), REPLAY_OUTPUT_SCHEMA)
     return out.withColumn("id", F.col("id").cast("bigint"))
 
 

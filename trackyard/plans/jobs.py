@@ -157,9 +157,10 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
                 f"`{c}` {t}" + (" NOT NULL" if (base, c) in keys else "") for c, t in cols
             )
             spark.sql(f"CREATE TABLE `{db}`.`{name}` ({ddl}) USING parquet LOCATION '{p.work_dir}/warehouse/{db}.db/{name}'")
+            # File tables store every column as nullable, so nullability is reported as declared.
             schema = spark.table(f"`{db}`.`{name}`").schema
             for i, f in enumerate(schema.fields, start=1):
-                rows.append((pid, base, f.name, f.dataType.simpleString(), i, bool(f.nullable)))
+                rows.append((pid, base, f.name, f.dataType.simpleString(), i, (base, f.name) not in keys))
     return spark.createDataFrame(
         rows, "project_id BIGINT, table_name STRING, column_name STRING, data_type STRING, ordinal INT, nullable BOOLEAN"
     )

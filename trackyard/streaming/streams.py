@@ -28,12 +28,18 @@ def _state(spark: SparkSession, folder: str, name: str) -> tuple[StreamState, st
     return state, f"{root}/checkpoint"
 
 
-def _ingest(spark: SparkSession, folder: str) -> StreamState:
-    state, ckpt = _state(spark, folder, "ingest")
-    run_stream(spark, pipeline(spark, folder).tables.path("track_log"), state, ckpt)
+def ingest(spark: SparkSession, folder: str, name: str = "ingest", max_files_per_trigger: int | None = None) -> StreamState:
+    """Drain the log of ``folder`` through the ingest stream named ``name``; return its state."""
+    state, ckpt = _state(spark, folder, name)
+    run_stream(spark, pipeline(spark, folder).tables.path("track_log"), state, ckpt,
+               max_files_per_trigger=max_files_per_trigger)
     return state
 
 
+def _ingest(spark: SparkSession, folder: str) -> StreamState:
+    return ingest(spark, folder)
+
+
 def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events table left by the ingest stream (clean, store, stitch, identity upserts per micro-batch)."""
     return _ingest(spark, folder).events_view().select(
