@@ -83,6 +83,8 @@ def test_shared_device_moves_to_later_account(spark, folder):
     assert ev["0_108"] == 201  # after the last signup: keeps its own id
     shared = {r["device_id"]: r["accounts"] for r in reports.shared_device_report(spark, folder).collect()}
     assert shared["dev-S"] == [601, 602]
+    merges = {r["source_pos"]: (r["user_id"], r["moved_id"]) for r in users.signup_merges(spark, folder).collect()}
+    assert merges["0_105"] == (601, 201) and merges["0_107"] == (602, 601)
 
 
 def test_anonymous_write_between_signups(spark, data_root, tmp_path_factory):

@@ -115,6 +115,18 @@ def resolve_profile_id(spark: SparkSession, folder: str) -> DataFrame:
     return users(spark, folder).resolved
 
 
+def signup_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every signup that moved a device's user row onto an account, with the moved row's id.
+
+    An audit of identity merges: a device shared by two accounts shows up as a
+    merge whose moved row belongs to the other account.
+    """
+    out = users(spark, folder).full[1]
+    return out.filter(F.col("out") == "merge").select(
+        F.col("rec_pos").alias("source_pos"), F.col("id").alias("user_id"), F.col("first_id").alias("device_id"),
+        F.col("second_id").alias("login_id"), F.col("method").cast("bigint").alias("moved_id"))
+
+
 def project_ids_only(spark: SparkSession, folder: str) -> DataFrame:
     """Users table in ids-only mode: identity columns and the last write of each row."""
     return users(spark, folder).ids_only[0].select("id", "first_id", "second_id", "source_pos")
