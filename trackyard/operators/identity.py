@@ -135,16 +135,22 @@ def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 100) ->
 
 
 def identity_components(kept: DataFrame, users: DataFrame) -> DataFrame:
-    """Connected identity clusters over user ids and distinct-id texts, one row per node."""
+    """Connected identity clusters over user ids and distinct-id texts, one row per node.
+
+    A distinct id that no record or stored row links to a user forms a
+    component of its own, with no user id to label it.
+    """
     edges = identity_edges(kept, users).checkpoint(eager=True)
     labels = connected_users(edges, users)
     user_nodes = labels.select(F.lit("user").alias("node_kind"), F.col("u").cast("string").alias("node"), F.col("label").alias("component_id"))
-    name_nodes = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("component_id")).select(
-        F.lit("name").alias("node_kind"), F.col("n").alias("node"), "component_id"
-    )
+    linked = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("component_id"))
+    names = kept.filter(F.col("distinct_id").isNotNull()).select(F.col("distinct_id").alias("n")).distinct()
+    lonely = names.join(linked.select("n"), "n", "left_anti").select("n", F.lit(None).cast("bigint").alias("component_id"))
+    name_nodes = linked.unionByName(lonely).select(F.lit("name").alias("node_kind"), F.col("n").alias("node"), "component_id")
     nodes = user_nodes.unionByName(name_nodes)
-    sizes = nodes.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return nodes.join(sizes, "component_id").select("node_kind", "node", "component_id", "component_size")
+    sizes = nodes.filter(F.col("component_id").isNotNull()).groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return nodes.join(sizes, "component_id", "left").select(
+        "node_kind", "node", "component_id", F.coalesce(F.col("component_size"), F.lit(1)).cast("bigint").alias("component_size"))
 
 
 def shared_devices(kept: DataFrame, users: DataFrame) -> DataFrame:
