@@ -137,7 +137,7 @@ def _model_inputs(spark, folder):
     return stored, recs
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_fold_equals_sequential_model(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     stored, recs = _model_inputs(spark, folder)
