@@ -277,6 +277,21 @@ def clean(log: DataFrame, settings: ProjectSettings) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+# Columns of the cleaned record table that later stages read; the intermediate
+# maps of each rule are recomputed from the log by the inspection queries.
+RECORD_COLUMNS = [
+    "topic", "partition", "offset", "log_ts", "value", "source_pos", "seq",
+    "envelope_reason", "project_id_read", "project_outcome",
+    "distinct_id", "type", "event", "time_ms", "user_id", "original_id", "is_login",
+    "flat", "route", "reason",
+]
+
+
+def record_table(cleaned: DataFrame) -> DataFrame:
+    """The columns of ``clean`` worth storing: envelope, routing, reason and the flat field map."""
+    return cleaned.select(*RECORD_COLUMNS)
+
+
 def kept(records: DataFrame) -> DataFrame:
     """Records of the configured project that passed the envelope and project checks."""
     return records.filter(F.col("project_outcome") == "kept")

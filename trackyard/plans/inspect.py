@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from trackyard.functions import json as J
+from trackyard.operators import clean as C
 from trackyard.operators.clean import top_key_rename
 from trackyard.plans.pipeline import pipeline
 from trackyard.settings import PROFILE_TYPES
@@ -26,7 +26,7 @@ def add_source_pos(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_log(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that are one JSON object, re-serialized as compact JSON."""
-    r = pipeline(spark, folder).records
+    r = pipeline(spark, folder).cleaned
     return r.filter(F.col("top").isNotNull()).select(
         "topic", "partition", "offset", "log_ts", F.to_json(F.col("v")).alias("record")
     )
@@ -35,7 +35,8 @@ def parse_log(spark: SparkSession, folder: str) -> DataFrame:
 def validate_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope verdict of every parsed record: NULL or the first failing rule."""
     r = pipeline(spark, folder).records
-    return r.filter(F.col("top").isNotNull()).select("source_pos", F.col("envelope_reason").alias("reason"))
+    parsed = ~F.col("envelope_reason").eqNullSafe(F.lit("not_object"))
+    return r.filter(parsed).select("source_pos", F.col("envelope_reason").alias("reason"))
 
 
 def filter_project(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def coerce_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_transport_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields left after removing transport fields, with their JSON values."""
-    k = pipeline(spark, folder).kept
+    k = C.kept(pipeline(spark, folder).cleaned)
     return k.select("source_pos", F.explode("top_fields").alias("field", "value")).select(
         "source_pos", "field", F.to_json(F.col("value")).alias("value_json")
     )
@@ -63,7 +64,7 @@ def drop_transport_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def rename_preset_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Old and new key of every top-level field and property under the dollar rule."""
-    k = pipeline(spark, folder).kept
+    k = C.kept(pipeline(spark, folder).cleaned)
     top = k.select("source_pos", F.lit("top").alias("level"), F.explode(F.map_keys("top_fields")).alias("key"))
     props = k.select("source_pos", F.lit("properties").alias("level"), F.explode(F.map_keys("props")).alias("key"))
     return top.unionByName(props).withColumn("new_key", top_key_rename(F.col("key")))
@@ -74,7 +75,7 @@ def rename_properties(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
     renames = p.settings.property_renames
     m = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv])
-    e = p.kept.select("source_pos", "props", F.explode(F.map_keys("props")).alias("key"))
+    e = C.kept(p.cleaned).select("source_pos", "props", F.explode(F.map_keys("props")).alias("key"))
     return e.filter(F.array_contains(F.map_keys(m), F.col("key"))).select(
         "source_pos", "key", m[F.col("key")].alias("new_key"), F.to_json(F.col("props")[F.col("key")]).alias("value_json")
     )
@@ -82,7 +83,7 @@ def rename_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of the property key rules for every property key."""
-    k = pipeline(spark, folder).kept
+    k = C.kept(pipeline(spark, folder).cleaned)
     return k.select("source_pos", F.explode("prop_rules").alias("r")).select(
         "source_pos", F.col("r.key").alias("key"), F.col("r.outcome").alias("outcome"), F.col("r.new_key").alias("new_key")
     )
@@ -90,7 +91,7 @@ def drop_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
     """Winner of every final field name after renaming and lower-casing."""
-    k = pipeline(spark, folder).kept
+    k = C.kept(pipeline(spark, folder).cleaned)
     return k.select("source_pos", F.explode("resolved").alias("e")).select(
         "source_pos", F.col("e.name").alias("name"), F.col("e.key").alias("winner_key"),
         F.to_json(F.col("e.value")).alias("value_json"),
@@ -157,9 +158,9 @@ def project_profile_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The distinct ids sending the most records, with their share and partition spread."""
-    r = pipeline(spark, folder).records.filter(F.col("top").isNotNull())
+    r = pipeline(spark, folder).records.filter(~F.col("envelope_reason").eqNullSafe(F.lit("not_object")))
     total = r.agg(F.count("*").alias("total")).withColumn("one", F.lit(1))
-    ids = r.select(J.plain_number_text(F.col("top")["distinct_id"]).alias("distinct_id"), "partition").filter(
+    ids = r.select("distinct_id", "partition").filter(
         F.col("distinct_id").isNotNull()
     )
     counts = ids.groupBy("distinct_id").agg(

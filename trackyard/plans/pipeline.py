@@ -76,8 +76,13 @@ class Pipeline:
         cleaning lineage is cut.
         """
         path = f"{self.work_dir}/records"
-        C.clean(self.log, self.settings).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        C.record_table(C.clean(self.log, self.settings)).write.mode("overwrite").parquet(path)
+        return C.profile_payload(self.spark.read.parquet(path))
+
+    @property
+    def cleaned(self) -> DataFrame:
+        """Every intermediate column of the cleaning rules, recomputed from the log (not stored)."""
+        return C.clean(self.log, self.settings)
 
     @property
     def kept(self) -> DataFrame:

@@ -94,7 +94,8 @@ class StreamState:
 
     def process(self, batch: DataFrame, batch_id: int, events: bool = True, users: bool = True) -> None:
         """Clean one micro-batch and write its rows of every table, then commit it."""
-        records = self.write(C.clean(self.new_messages(batch, batch_id), self.settings), "records", batch_id)
+        cleaned = C.record_table(C.clean(self.new_messages(batch, batch_id), self.settings))
+        records = C.profile_payload(self.write(cleaned, "records", batch_id))
         self.write(records.select(*POSITION), "positions", batch_id)
         outcomes = None
         if users and self.settings.with_user_update:
