@@ -57,19 +57,49 @@ def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     return new_columns(pipeline(spark, folder))
 
 
-def widened_events(p: Pipeline) -> DataFrame:
-    """The events table with one typed column per new property column; older rows hold NULL."""
-    # The column list is schema metadata: one row per distinct new property name.
-    added = [(r["column_name"], r["data_type"]) for r in
-             new_columns(p).filter(F.col("table_name") == "events").orderBy("column_name").collect()]
-    return p.stitched_events(added).drop("ord", "signup_pos", "stored")
+def added_event_columns(p: Pipeline) -> list[tuple[str, str]]:
+    """New events columns and their types (schema metadata: one row per new property name)."""
+    rows = new_columns(p).filter(F.col("table_name") == "events").orderBy("column_name").collect()
+    return [(r["column_name"], r["data_type"]) for r in rows]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
+
+
+def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: list[str], stage: str) -> None:
+    """Upsert ``rows`` by ``key`` into the date-partitioned table at ``path``.
+
+    Only the dates the rows touch are read, merged and rewritten (dynamic
+    partition overwrite); the merge is staged first, so the table is never read
+    and overwritten by the same job.
+    """
+    table = spark.read.schema(rows.schema).parquet(path)
+    touched = rows.select("date").distinct()
+    current = table.join(touched, "date", "left_semi")
+    upsert_by_key(current, rows, key).write.mode("overwrite").parquet(stage)
+    spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "date").parquet(path)
 
 
 def events_job(p: Pipeline) -> DataFrame:
-    """Write the widened events table partitioned by date, plus rejects and users; return the events table."""
+    """Write this run's events: new log events and backfilled stored rows, upserted by date partition.
+
+    The table starts as a copy of the stored events. New property columns are
+    added as the log brings them; older rows hold NULL in them.
+    """
     path = f"{p.work_dir}/tables/events"
-    widened_events(p).drop("old_user_id").write.mode("overwrite").partitionBy("date").parquet(path)
-    return p.spark.read.parquet(path)
+    added = added_event_columns(p)
+    stitched = p.stitched_events(added)
+    written = ~F.col("stored") | (F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id")))
+    rows = stitched.filter(written).drop("ord", "signup_pos", "stored", "old_user_id")
+    if not _exists(p.spark, path):
+        base = stitched.filter(F.col("stored")).drop("ord", "signup_pos", "stored", "old_user_id")
+        base.select(*[F.col(f"`{c}`") for c in rows.columns]).write.partitionBy("date").parquet(path)
+    upsert_partitions(p.spark, path, rows, EVENT_KEY, f"{p.work_dir}/tables/_events_stage")
+    return p.spark.read.schema(rows.schema).parquet(path)
 
 
 def events_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +134,15 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key; an incoming row replaces every non-key column of an existing one."""
-    cols = existing.columns
-    both = existing.select(*cols, F.lit(0).alias("_w")).unionByName(incoming.select(*cols, F.lit(1).alias("_w")))
-    latest = both.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), F.col("_w")).alias("r"))
-    return latest.select(*key, "r.*").select(*cols)
+    """One row per key; an incoming row replaces every non-key column of an existing one.
+
+    Columns only one side has (new property columns) are NULL on the other.
+    """
+    cols = existing.columns + [c for c in incoming.columns if c not in existing.columns]
+    both = existing.withColumn("_w", F.lit(0)).unionByName(incoming.withColumn("_w", F.lit(1)), allowMissingColumns=True)
+    rest = [c for c in cols if c not in key]
+    latest = both.groupBy(*key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), F.col("_w")).alias("r"))
+    return latest.select(*key, "r.*").select(*[F.col(f"`{c}`") for c in cols])
 
 
 def write_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,19 +152,12 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     p = pipeline(spark, folder)
     cols = ["distinct_id", "type", "event", "time", "row_id", "source_pos", "user_id", "date"]
-    stored = p.tables.event_store.select(*cols)
-    incoming = p.events_table.filter(~F.col("stored")).select(*cols)
     path = f"{p.work_dir}/tables/events_upserted"
-    stored.write.mode("overwrite").partitionBy("date").parquet(path)
-    table = p.spark.read.parquet(path)
-    touched = incoming.select("date").distinct()
-    current = table.join(touched, "date", "left_semi")
-    merged = upsert_by_key(current, incoming, EVENT_KEY)
-    staged = f"{p.work_dir}/tables/events_upsert_stage"
-    merged.write.mode("overwrite").parquet(staged)
-    p.spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "date").parquet(path)
-    return p.spark.read.parquet(path).select(*cols)
+    if not _exists(spark, path):
+        p.tables.event_store.select(*cols).write.partitionBy("date").parquet(path)
+    incoming = p.events_table.filter(~F.col("stored")).select(*cols)
+    upsert_partitions(spark, path, incoming, EVENT_KEY, f"{p.work_dir}/tables/_events_upsert_stage")
+    return spark.read.schema(incoming.schema).parquet(path).select(*cols)
 
 
 # -- tables ------------------------------------------------------------------
