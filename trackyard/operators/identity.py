@@ -1,7 +1,7 @@
 """Identity stitching: link anonymous device activity to the users who sign up.
 
-Each lookup the reference job did record-at-a-time against its tables becomes a
-keyed aggregate or an equi-join here. Hot keys (a placeholder device sending a
+A record-at-a-time pipeline looks each signup up in its tables; here each such
+lookup becomes a keyed aggregate or an equi-join. Hot keys (a placeholder device sending a
 large share of all rows) are collapsed by partial aggregation before any
 shuffle, and the remaining skew on joins is split by adaptive skew-join.
 """
