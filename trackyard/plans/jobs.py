@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trackyard.operators import schema as S
 from trackyard.plans.pipeline import Pipeline, pipeline
 from trackyard.plans.users import users
+from trackyard.session import path_exists
 from trackyard.sources.log import POSITION
 
 EVENT_KEY = ["distinct_id", "type", "event", "time", "row_id"]
@@ -63,12 +64,6 @@ def added_event_columns(p: Pipeline) -> list[tuple[str, str]]:
     return [(r["column_name"], r["data_type"]) for r in rows]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: list[str], stage: str) -> None:
     """Upsert ``rows`` by ``key`` into the date-partitioned table at ``path``.
 
@@ -95,7 +90,7 @@ def events_job(p: Pipeline) -> DataFrame:
     stitched = p.stitched_events(added)
     written = ~F.col("stored") | (F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id")))
     rows = stitched.filter(written).drop("ord", "signup_pos", "stored", "old_user_id")
-    if not _exists(p.spark, path):
+    if not path_exists(p.spark, path):
         base = stitched.filter(F.col("stored")).drop("ord", "signup_pos", "stored", "old_user_id")
         base.select(*[F.col(f"`{c}`") for c in rows.columns]).write.partitionBy("date").parquet(path)
     upsert_partitions(p.spark, path, rows, EVENT_KEY, f"{p.work_dir}/tables/_events_stage")
@@ -153,7 +148,7 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
     cols = ["distinct_id", "type", "event", "time", "row_id", "source_pos", "user_id", "date"]
     path = f"{p.work_dir}/tables/events_upserted"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         p.tables.event_store.select(*cols).write.partitionBy("date").parquet(path)
     incoming = p.events_table.filter(~F.col("stored")).select(*cols)
     upsert_partitions(spark, path, incoming, EVENT_KEY, f"{p.work_dir}/tables/_events_upsert_stage")

@@ -7,6 +7,7 @@ re-parsing the JSON for every branch.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -15,18 +16,34 @@ from trackyard.operators import clean as C
 from trackyard.operators import events as E
 from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
-from trackyard.session import ensure_checkpoint_dir, prepare, run_folder
+from trackyard.session import app_id, ensure_checkpoint_dir, prepare, run_folder
 from trackyard.sources.tables import TableFolder
 
 _PIPELINES: dict = {}
+_LOCK = threading.RLock()
 
 
 def pipeline(spark: SparkSession, folder: str, project_id: int = 2) -> "Pipeline":
     """The pipeline of a folder, shared by all queries of one session."""
     key = (id(spark), folder.rstrip("/"), project_id)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline(spark, folder, project_id)
-    return _PIPELINES[key]
+    with _LOCK:
+        if key not in _PIPELINES:
+            _PIPELINES[key] = Pipeline(spark, folder, project_id)
+        return _PIPELINES[key]
+
+
+def once(method):
+    """Like ``cached_property``, computed once per object even when queries run on several threads."""
+    name = f"_once_{method.__name__}"
+
+    def get(self):
+        with _LOCK:
+            if not hasattr(self, name):
+                setattr(self, name, method(self))
+            return getattr(self, name)
+
+    get.__doc__ = method.__doc__
+    return property(get)
 
 
 def default_checkpoint_dir(spark: SparkSession) -> str:
@@ -55,7 +72,8 @@ class Pipeline:
     @cached_property
     def work_dir(self) -> str:
         """Folder of this run's intermediate tables, under the shared checkpoint folder."""
-        return run_folder(self.spark, self.tables.base, str(self.settings.project_id), self.tag)
+        # Each application writes its own intermediates, so concurrent sessions never share files.
+        return run_folder(self.spark, self.tables.base, str(self.settings.project_id), self.tag, app_id(self.spark))
 
     def materializer(self, prefix: str):
         """A function that writes an intermediate table under this run's folder and reads it back."""
@@ -67,7 +85,7 @@ class Pipeline:
 
         return write
 
-    @cached_property
+    @once
     def records(self) -> DataFrame:
         """One row per distinct log position with the cleaning results.
 
@@ -146,7 +164,7 @@ class Pipeline:
         changed = F.col("stored") & F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id"))
         return out.withColumn("synced_at", F.when(changed, at).otherwise(F.col("synced_at")))
 
-    @cached_property
+    @once
     def events_table(self) -> DataFrame:
         """The events table after this run (written once): every stored row plus the new log events."""
         prop_cols = [c for c, _ in self.declared_event_properties]

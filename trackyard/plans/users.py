@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackyard.operators import profiles as P
 from trackyard.operators.users_fold import fold_users, replay_records, snapshot_from_store, typed_users
-from trackyard.plans.pipeline import Pipeline, pipeline
+from trackyard.plans.pipeline import _LOCK, Pipeline, once, pipeline
 from trackyard.settings import PROFILE_TYPES, USER_SYSTEM_COLUMNS
 
 USER_OUTPUT_PROPERTIES = (
@@ -46,22 +46,22 @@ class Users:
             at=self.p.run_time, materialize=self.p.materializer(f"users_{mode}"),
         )
 
-    @cached_property
+    @once
     def full(self) -> tuple[DataFrame, DataFrame]:
         return self.run()
 
-    @cached_property
+    @once
     def ids_only(self) -> tuple[DataFrame, DataFrame]:
         return self.run(ids_only=True)
 
-    @cached_property
+    @once
     def signups_only(self) -> tuple[DataFrame, DataFrame]:
         return self.run(only_signups=True)
 
     def table(self, snapshot: DataFrame) -> DataFrame:
         return typed_users(snapshot, self.stored_property_columns, self.p.settings.zone)
 
-    @cached_property
+    @once
     def users_table(self) -> DataFrame:
         return self.table(self.full[0])
 
@@ -84,9 +84,10 @@ _USERS: dict = {}
 def users(spark: SparkSession, folder: str) -> Users:
     p = pipeline(spark, folder)
     key = id(p)
-    if key not in _USERS:
-        _USERS[key] = Users(p)
-    return _USERS[key]
+    with _LOCK:
+        if key not in _USERS:
+            _USERS[key] = Users(p)
+        return _USERS[key]
 
 
 # -- queries -----------------------------------------------------------------

@@ -35,6 +35,39 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def app_id(spark: SparkSession) -> str:
+    """The running application's id (a fixed tag when the session does not expose one)."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "app")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    except Exception:
+        import os
+
+        return os.path.exists(path.removeprefix("file:"))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and fs.getFileStatus(p).isFile()
+    except Exception:
+        import os
+
+        return os.path.isfile(path.removeprefix("file:"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), used for job state.
 
@@ -43,7 +76,11 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(d)
+    try:
+        spark.sparkContext.setCheckpointDir(d)
+    except Exception:
+        # A session without a local SparkContext (Spark Connect) reads the folder from its configuration.
+        return d.rstrip("/")
     return d.rstrip("/")
 
 

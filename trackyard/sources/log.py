@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trackyard.session import is_file
+
 TRANSPORT_SCHEMA = "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, value STRING"
 POSITION = ["topic", "partition", "offset"]
 
@@ -19,7 +21,7 @@ def read_log(spark: SparkSession, path: str, stream: bool = False, max_files_per
         reader = spark.readStream.schema(TRANSPORT_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):
+        if path.rstrip("/").endswith(".parquet") and is_file(spark, path):
             # A stream reads a folder; a single file is read through its folder and a name filter.
             folder, name = path.rstrip("/").rsplit("/", 1)
             reader = reader.option("pathGlobFilter", name)
@@ -28,13 +30,6 @@ def read_log(spark: SparkSession, path: str, stream: bool = False, max_files_per
     return spark.read.schema(TRANSPORT_SCHEMA).parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
     """Read a Kafka topic into the transport schema (needs the Kafka connector on the classpath)."""
     reader = spark.readStream if stream else spark.read
