@@ -43,7 +43,8 @@ def evolve_schema(events_branch: DataFrame, profiles: DataFrame, catalog: DataFr
 
 def widened_counts(events_branch: DataFrame, new_columns: DataFrame) -> DataFrame:
     """Per new events column: records that fill it, records whose value does not fit, records without it."""
-    total = events_branch.agg(F.count("*").alias("n_records")).withColumn("one", F.lit(1))
+    # Records of the branch as a scalar subquery: computed once, no join.
+    total = events_branch.agg(F.count("*")).scalar()
     cols = new_columns.filter(F.col("table_name") == "events").select("column_name", "data_type")
     vals = events_branch.select(F.explode("flat").alias("column_name", "value")).filter(
         J.kind(F.col("value")) != "null"
@@ -61,13 +62,12 @@ def widened_counts(events_branch: DataFrame, new_columns: DataFrame) -> DataFram
     agg = j.groupBy("column_name").agg(
         F.count(F.when(conv, 1)).alias("n_filled"), F.count(F.when(~conv, 1)).alias("n_unfit")
     )
-    # The total is a single row, joined on a constant key.
-    out = cols.join(agg, "column_name", "left").withColumn("one", F.lit(1)).join(F.broadcast(total), "one")
+    out = cols.join(agg, "column_name", "left")
     filled = F.coalesce(F.col("n_filled"), F.lit(0))
     unfit = F.coalesce(F.col("n_unfit"), F.lit(0))
     return out.select(
         "column_name", "data_type", filled.cast("bigint").alias("n_filled"), unfit.cast("bigint").alias("n_unfit"),
-        (F.col("n_records") - filled - unfit).cast("bigint").alias("n_null"),
+        (total - filled - unfit).cast("bigint").alias("n_null"),
     )
 
 

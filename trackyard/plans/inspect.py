@@ -159,7 +159,8 @@ def project_profile_payload(spark: SparkSession, folder: str) -> DataFrame:
 def hot_key_report(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The distinct ids sending the most records, with their share and partition spread."""
     r = pipeline(spark, folder).records.filter(~F.col("envelope_reason").eqNullSafe(F.lit("not_object")))
-    total = r.agg(F.count("*").alias("total")).withColumn("one", F.lit(1))
+    # Total parsed records as a scalar subquery: computed once, no join.
+    total = r.agg(F.count("*")).scalar()
     ids = r.select("distinct_id", "partition").filter(
         F.col("distinct_id").isNotNull()
     )
@@ -169,10 +170,9 @@ def hot_key_report(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("n_records"), F.col("distinct_id")).limit(k)
     # Ranks are numbered over the k rows left after the top-k, so this window is tiny.
     w = F.row_number().over(Window.orderBy(F.desc("n_records"), F.col("distinct_id")))
-    # The total is a single row, joined on a constant key.
-    return top.withColumn("one", F.lit(1)).join(F.broadcast(total), "one").select(
+    return top.select(
         w.cast("int").alias("rank"), "distinct_id", "n_records",
-        (F.col("n_records") / F.col("total")).alias("share"), "n_partitions",
+        (F.col("n_records") / total).alias("share"), "n_partitions",
     )
 
 
