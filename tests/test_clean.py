@@ -41,6 +41,7 @@ CASES = [
     ("time_a", record("track", event="E", time=1704124800000)),
     ("time_b", record("track", event="E", time=1704124799999)),
     ("signup_no_orig", record("track_signup", "u-1", event="$SignUp", user_id=11)),
+    ("big_id", record("track", "dev-big", event="E", user_id=9007199254740993)),
 ]
 
 
@@ -116,6 +117,10 @@ def test_parse_log_keeps_big_integers(spark, folder):
     rec = {r["offset"]: r["record"] for r in inspect.parse_log(spark, folder).collect()}
     assert 100 + [n for n, _ in CASES].index("padded") in rec
     assert all(json.loads(v) for v in rec.values())
+    big = 100 + [n for n, _ in CASES].index("big_id")
+    assert json.loads(rec[big])["user_id"] == 9007199254740993
+    coerced = {r["source_pos"]: r["user_id"] for r in inspect.coerce_envelope(spark, folder).collect()}
+    assert coerced[_pos("big_id")] == 9007199254740993
 
 
 def test_cleaning_plan_is_jvm_only(spark, folder):
@@ -126,3 +131,8 @@ def test_cleaning_plan_is_jvm_only(spark, folder):
     plan = C.clean(p.tables.log(), p.settings)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_reject_summary_counts_every_reject(spark, folder):
+    total = sum(r["n_records"] for r in jobs.reject_summary(spark, folder).collect())
+    assert total == jobs.reject_log(spark, folder).count()

@@ -41,6 +41,14 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
     return p.materializer("rejects")(rejects(p, unknown), "table")
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused records per reason and log day (project zone), to alert on producer regressions."""
+    p = pipeline(spark, folder)
+    rej = reject_log(spark, folder).join(p.records.select("source_pos", "log_ts", "partition"), "source_pos")
+    return rej.withColumn("day", F.to_date(F.from_utc_timestamp("log_ts", p.settings.zone))).groupBy("day", "reason").agg(
+        F.count("*").alias("n_records"), F.count_distinct("partition").alias("n_partitions"))
+
+
 # -- events ------------------------------------------------------------------
 
 
