@@ -92,7 +92,11 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return shared_dir(spark)
 
 
+# Layout version of the folders jobs and streams keep state in; a new layout starts fresh folders.
+STATE_VERSION = "1"
+
+
 def run_folder(spark: SparkSession, *keys: str) -> str:
     """A folder under the shared checkpoint folder that is stable for the same inputs."""
     h = hashlib.sha1("|".join(keys).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/trackyard/{h}"
+    return f"{shared_dir(spark)}/trackyard/v{STATE_VERSION}/{h}"
