@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackyard.operators import schema as S
-from trackyard.plans.pipeline import Pipeline, pipeline
+from trackyard.plans.pipeline import _LOCK, Pipeline, pipeline
 from trackyard.plans.users import users
 from trackyard.session import path_exists
 from trackyard.sources.log import POSITION
@@ -56,9 +56,12 @@ def new_columns(p: Pipeline) -> DataFrame:
     """Columns the log adds to the tables (evolve_schema), written once per run."""
     from trackyard.settings import PROFILE_TYPES
 
-    profiles = p.users_branch.filter(F.col("type").isin(*PROFILE_TYPES))
-    cols = S.evolve_schema(p.events_branch, profiles, p.tables.column_catalog)
-    return p.materializer("schema")(cols, "new_columns")
+    with _LOCK:
+        if not hasattr(p, "_new_columns"):
+            profiles = p.users_branch.filter(F.col("type").isin(*PROFILE_TYPES))
+            cols = S.evolve_schema(p.events_branch, profiles, p.tables.column_catalog)
+            p._new_columns = p.materializer("schema")(cols, "new_columns")
+        return p._new_columns
 
 
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +82,13 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: list
     partition overwrite); the merge is staged first, so the table is never read
     and overwritten by the same job.
     """
+    rows.write.mode("overwrite").parquet(f"{stage}/incoming")
+    incoming = spark.read.schema(rows.schema).parquet(f"{stage}/incoming")
     table = spark.read.schema(rows.schema).parquet(path)
-    touched = rows.select("date").distinct()
+    touched = incoming.select("date").distinct()
     current = table.join(touched, "date", "left_semi")
-    upsert_by_key(current, rows, key).write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    upsert_by_key(current, incoming, key).write.mode("overwrite").parquet(f"{stage}/merged")
+    spark.read.parquet(f"{stage}/merged").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "date").parquet(path)
 
 
@@ -142,10 +147,13 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: list[str]) -> D
     Columns only one side has (new property columns) are NULL on the other.
     """
     cols = existing.columns + [c for c in incoming.columns if c not in existing.columns]
-    both = existing.withColumn("_w", F.lit(0)).unionByName(incoming.withColumn("_w", F.lit(1)), allowMissingColumns=True)
-    rest = [c for c in cols if c not in key]
-    latest = both.groupBy(*key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), F.col("_w")).alias("r"))
-    return latest.select(*key, "r.*").select(*[F.col(f"`{c}`") for c in cols])
+    keys = incoming.select(*[F.col(f"`{k}`").alias(f"_k_{k}") for k in key])
+    same = None
+    for k in key:
+        c = existing[f"`{k}`"].eqNullSafe(keys[f"_k_{k}"])
+        same = c if same is None else same & c
+    kept = existing.join(keys, same, "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True).select(*[F.col(f"`{c}`") for c in cols])
 
 
 def write_events(spark: SparkSession, folder: str) -> DataFrame:
