@@ -160,3 +160,11 @@ def test_ids_only_equals_model(spark, data_root):
     assert set(got) == set(table)
     for rid, row in table.items():
         assert (got[rid]["first_id"], got[rid]["second_id"]) == (row["first_id"], row["second_id"])
+
+
+def test_write_users_equals_users_table_and_repeats(spark, folder):
+    cols = ["id", "first_id", "second_id", "age", "points", "tags"]
+    first = sorted(map(tuple, users.write_users(spark, folder).collect()), key=repr)
+    again = sorted(map(tuple, users.write_users(spark, folder).collect()), key=repr)
+    table = sorted(map(tuple, users.users_table(spark, folder).select(*cols).collect()), key=repr)
+    assert first == again == table

@@ -152,7 +152,8 @@ def write_users(spark: SparkSession, folder: str) -> DataFrame:
     u = users(spark, folder)
     cols = ["first_id", "second_id", *USER_OUTPUT_PROPERTIES]
     snap = P.apply_change_set(u.p.tables.user_store, u.users_table, cols)
-    return snap.select("id", "first_id", "second_id", "age", "points", "tags")
+    written = u.p.materializer("tables")(snap, "users_written")
+    return written.select("id", "first_id", "second_id", "age", "points", "tags")
 
 
 def profile_set(spark: SparkSession, folder: str) -> DataFrame:
