@@ -157,38 +157,46 @@ def write_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest value of every property set by profile_set records, per user."""
     return P.profile_set(users(spark, folder).resolved_profiles())
 
 
 def profile_set_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest set-once value of every property the stored user had no value for."""
     u = users(spark, folder)
     return P.profile_set_once(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
 
 
 def profile_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored number (or 0) plus the exact sum of numeric increments, per user and property."""
     u = users(spark, folder)
     return P.profile_increment(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
 
 
 def profile_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Users named by deletes, whether they were stored, and how many deletes named them."""
     u = users(spark, folder)
     return P.profile_delete(u.resolved_profiles(), u.p.tables.user_store)
 
 
 def profile_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace mode: the list of the last valid append, per user and property."""
     return P.profile_append(users(spark, folder).resolved_profiles())
 
 
 def profile_append_concat(spark: SparkSession, folder: str) -> DataFrame:
+    """Concat mode: the stored list followed by every valid append in arrival order."""
     u = users(spark, folder)
     return P.profile_append_concat(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
 
 
 def profile_unset(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties named by unsets, and whether the stored user held a value for them."""
     u = users(spark, folder)
     return P.profile_unset(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
 
 
 def apply_mutations(spark: SparkSession, folder: str) -> DataFrame:
+    """Final value of every property after folding all profile changes in arrival order."""
     u = users(spark, folder)
     return P.apply_mutations(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
