@@ -277,9 +277,9 @@ def replay(inputs: DataFrame, ids_only: bool = False) -> DataFrame:
     order) inside each partition; one Python pass per partition replays its
     components back to back.
     """
-    n = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inp = inputs.select(*REPLAY_INPUT_COLUMNS).withColumn("uid", F.col("uid").cast("string"))
-    ordered = inp.repartition(n, "component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3")
+    # No fixed partition count: adaptive execution sizes the shuffle to the data.
+    ordered = inp.repartition("component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3")
     out = ordered.mapInPandas(lambda it: replay_partition(it, ids_only), REPLAY_OUTPUT_SCHEMA)
     return out.withColumn("id", F.col("id").cast("bigint"))
 

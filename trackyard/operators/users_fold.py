@@ -108,7 +108,9 @@ def collapse(inputs: DataFrame, partitions: int) -> DataFrame:
     large share of all records over many tasks.
     """
     keys = ["component", "phase", "o0", "o1", "o2", "o3"]
-    ranged = inputs.withColumn("uid", F.col("uid").cast("string")).repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    ranged = inputs.withColumn("uid", F.col("uid").cast("string"))
+    ranged = (ranged.repartitionByRange(partitions, *keys) if partitions else ranged.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys)
     return ranged.mapInPandas(_collapse_partition, ranged.schema)
 
 
