@@ -79,3 +79,14 @@ def reports_lag(spark, folder):
     from trackyard.plans import inspect
 
     return inspect.lag_quantiles_approx(spark, folder).collect()
+
+
+def test_events_table_is_stored_rows_plus_one_row_per_event_position(spark, data_root):
+    from trackyard.plans import jobs
+
+    folder = f"{data_root}/sf0.01"
+    p = pipeline(spark, folder)
+    table = jobs.events_table(spark, folder)
+    positions = p.events_branch.select("source_pos").distinct().count()
+    assert table.count() == p.tables.event_store.count() + positions
+    assert table.filter(F.col("row_id").isNull()).count() == 0
