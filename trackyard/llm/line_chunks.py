@@ -5,7 +5,8 @@ lines around the cut: the hash of every two neighbouring lines decides, so
 lines added before a passage don't shift the cuts inside it. A line of fifty
 words or more is always a chunk of its own. A chunk that occurs again anywhere
 in the corpus is removed, except its first occurrence in the document with the
-smallest id, after its text was compared with the one that stays.
+smallest id, after its text was compared with the one that stays. Lines at the
+ends of a passage, outside its first and last inner cut, stay.
 
 Everything runs as DataFrame expressions.
 """
