@@ -21,6 +21,10 @@ from trackyard.settings import (
 )
 
 
+# The last millisecond of the year 9999.
+LAST_TIME_MS = 253_402_300_799_999
+
+
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
@@ -212,10 +216,15 @@ def resolve_name_clashes(df: DataFrame) -> DataFrame:
 
 
 def flatten_properties(df: DataFrame) -> DataFrame:
-    """Add ``flat``: map of final name to value; JSON-null property values are left out."""
+    """Add ``flat``: map of final name to value.
+
+    JSON-null property values are left out, except in unset records, where only
+    the names count.
+    """
+    unset = F.coalesce(F.col("type") == "profile_unset", F.lit(False))
     kept = F.filter(
         F.col("resolved"),
-        lambda e: ~((e["src"] == "properties") & F.coalesce(F.call_function("is_variant_null", e["value"]), F.lit(True))),
+        lambda e: unset | ~((e["src"] == "properties") & F.coalesce(F.call_function("is_variant_null", e["value"]), F.lit(True))),
     )
     return df.withColumn("flat", F.map_from_entries(F.transform(kept, lambda e: F.struct(e["name"], e["value"]))))
 
@@ -224,14 +233,15 @@ def route_by_type(df: DataFrame, settings: ProjectSettings) -> DataFrame:
     """Add ``route``: events, events_and_users, users, unsupported or bad_time.
 
     Types match exactly, so 'Track' or 'profile_set ' are unsupported. Only event
-    types can fail on time.
+    types can fail on time: it must be readable and a date that a timestamp can hold,
+    which milliseconds are but the same instant in nanoseconds isn't.
     """
     t = F.col("type")
     upd = F.lit(bool(settings.with_user_update))
     return df.withColumn(
         "route",
         F.when(~F.coalesce(F.col("project_outcome") == "kept", F.lit(False)), F.lit(None).cast("string"))
-        .when(t.isin(*EVENT_TYPES) & F.col("time_ms").isNull(), "bad_time")
+        .when(t.isin(*EVENT_TYPES) & ~F.coalesce(F.abs(F.col("time_ms").cast("double")) <= LAST_TIME_MS, F.lit(False)), "bad_time")
         .when(t == "track", "events")
         .when((t == "track_signup") & upd, "events_and_users")
         .when(t == "track_signup", "events")

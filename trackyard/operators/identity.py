@@ -106,7 +106,7 @@ def identity_edges(kept: DataFrame, users: DataFrame) -> DataFrame:
     return rec.unionByName(sig).unionByName(first).unionByName(second).distinct()
 
 
-def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_users(edges: DataFrame, users: DataFrame) -> DataFrame:
     """Label every user with the smallest user id of its connected component.
 
     Min-label propagation over the bipartite user-name graph: each round moves
@@ -118,7 +118,7 @@ def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 100) ->
     """
     nodes = edges.select("u").unionByName(users.select(F.col("id").alias("u"))).distinct()
     labels = nodes.select("u", F.col("u").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         by_name = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("label"))
         cand = edges.join(by_name, "n").groupBy("u").agg(F.min("label").alias("cand"))
         new = labels.join(cand, "u", "left").select(
@@ -130,8 +130,7 @@ def connected_users(edges: DataFrame, users: DataFrame, max_iter: int = 100) ->
         changed = new.alias("a").join(labels.alias("b"), "u").filter(F.col("a.label") != F.col("b.label")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def identity_components(kept: DataFrame, users: DataFrame) -> DataFrame:

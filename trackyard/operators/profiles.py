@@ -9,7 +9,7 @@ heavy user never concentrates raw records in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trackyard.functions import json as J
 from trackyard.settings import IDENTITY_COLUMNS
@@ -18,12 +18,35 @@ _DEC = "decimal(38,12)"
 
 
 def _ops(resolved: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per (record, payload property): id, name, value, type, ord. JSON nulls left out."""
+    """One row per (record, payload property): id, name, value, type, ord. JSON nulls count in unsets only."""
     r = resolved if types is None else resolved.filter(F.col("type").isin(*types))
     e = r.select(
         F.col("resolved_id").alias("id"), "type", "ord", "source_pos", F.explode("payload").alias("name", "value")
     )
-    return e.filter(~F.col("name").isin(*IDENTITY_COLUMNS) & ~F.call_function("is_variant_null", F.col("value")))
+    counts = (F.col("type") == "profile_unset") | ~F.call_function("is_variant_null", F.col("value"))
+    return e.filter(~F.col("name").isin(*IDENTITY_COLUMNS) & counts)
+
+
+def _number(value: Column) -> Column:
+    """A JSON number as a double and, where that loses nothing, as a decimal; null if it is no number."""
+    double = F.when(J.kind(value).isin("integer", "number"), J.get(value, "double"))
+    decimal = J.get(value, _DEC)
+    return F.struct(double.alias("double"), F.when(decimal.cast("double") == double, decimal).alias("decimal"))
+
+
+def _zero() -> Column:
+    return F.struct(F.lit(0.0).alias("double"), F.lit(0).cast(_DEC).alias("decimal"))
+
+
+def _sum(numbers: Column) -> Column:
+    """Aggregate sum of ``_number`` structs: exact in decimals if all of them have one, else in doubles."""
+    exact = F.count(numbers["double"]) == F.count(numbers["decimal"])
+    return F.struct(F.sum(numbers["double"]).alias("double"), F.when(exact, F.try_sum(numbers["decimal"])).alias("decimal"))
+
+
+def _add(left: Column, right: Column) -> Column:
+    """Two ``_number`` structs added, as a double."""
+    return F.coalesce(F.try_add(left["decimal"], right["decimal"]).cast("double"), left["double"] + right["double"])
 
 
 def stored_values(user_store: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
@@ -57,14 +80,14 @@ def profile_set_once(resolved: DataFrame, user_store: DataFrame, columns) -> Dat
 def profile_increment(resolved: DataFrame, user_store: DataFrame, columns) -> DataFrame:
     """Stored number (0 when absent) plus the exact sum of numeric deltas, per (id, name)."""
     o = _ops(resolved, ("profile_increment",)).filter(J.kind(F.col("value")).isin("integer", "number"))
-    sums = o.groupBy("id", "name").agg(F.sum(J.get(F.col("value"), _DEC)).alias("delta"))
+    sums = o.groupBy("id", "name").agg(_sum(_number(F.col("value"))).alias("delta"))
     stored = stored_values(user_store, columns).select(
-        "id", "name", F.when(F.col("numeric"), J.get(F.col("value"), _DEC)).alias("base"), "numeric"
+        "id", "name", F.when(F.col("numeric"), _number(F.col("value"))).alias("base"), "numeric"
     )
     j = sums.join(stored, ["id", "name"], "left")
     blocked = F.col("numeric").isNotNull() & ~F.col("numeric")
     return j.filter(~blocked).select(
-        "id", "name", (F.coalesce(F.col("base"), F.lit(0).cast(_DEC)) + F.col("delta")).cast("double").alias("value")
+        "id", "name", _add(F.coalesce(F.col("base"), _zero()), F.col("delta")).alias("value")
     )
 
 
@@ -135,16 +158,16 @@ def apply_mutations(resolved: DataFrame, user_store: DataFrame, columns) -> Data
     numeric = J.kind(F.col("value")).isin("integer", "number")
     folded = ops.groupBy("id", "name").agg(
         F.min_by(F.struct(F.col("type").alias("type"), F.to_json("value").alias("json"),
-                          J.get(F.col("value"), _DEC).alias("num"), numeric.alias("is_num")), F.col("ord")).alias("first"),
-        F.sum(F.when(F.col("type") == "profile_increment", J.get(F.col("value"), _DEC))).alias("incs"),
+                          _number(F.col("value")).alias("num"), numeric.alias("is_num")), F.col("ord")).alias("first"),
+        _sum(F.when(F.col("type") == "profile_increment", _number(F.col("value")))).alias("incs"),
     )
     first = F.col("first")
     is_inc = first["type"] == "profile_increment"
-    base_num = F.when(is_inc, F.lit(0).cast(_DEC)).when(first["is_num"], first["num"])
-    total = base_num + F.coalesce(F.col("incs"), F.lit(0).cast(_DEC))
+    base_num = F.when(is_inc, _zero()).when(first["is_num"], first["num"])
+    total = F.when(F.col("incs.double").isNull(), base_num["double"]).otherwise(_add(base_num, F.col("incs")))
     values = folded.select(
         "id", "name",
-        total.cast("double").alias("value_num"),
+        total.alias("value_num"),
         F.when(base_num.isNull(), first["json"]).alias("value_json"),
     )
     # Row existence: a row exists unless a delete is its last write other than unset.

@@ -42,7 +42,7 @@ def replay_records(records: DataFrame, only_signups: bool = False) -> DataFrame:
          F.col("partition").cast("bigint").alias("o2"), F.col("offset").alias("o3")]
     null_s = F.lit(None).cast("string")
     sig = records.filter(
-        (F.col("route") == "events_and_users") & (F.col("type") == "track_signup") & F.col("event").isNotNull()
+        (F.col("route") == "events_and_users") & (F.col("type") == "track_signup")
         & F.col("original_id").isNotNull() & F.col("user_id").isNotNull()
     ).select(*o, F.lit("signup").alias("rtype"), F.col("user_id").alias("uid"), F.lit(None).cast("boolean").alias("flag"),
              "distinct_id", "original_id", "source_pos", null_s.alias("payload"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from trackyard.operators import clean as C
 from trackyard.operators.clean import top_key_rename
 from trackyard.plans.pipeline import pipeline
-from trackyard.settings import PROFILE_TYPES
+from trackyard.settings import ENVELOPE_FIELDS, PROFILE_TYPES
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +39,9 @@ def validate_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return r.filter(parsed).select("source_pos", F.col("envelope_reason").alias("reason"))
 
 
-def filter_project(spark: SparkSession, folder: str) -> DataFrame:
-    """Project id as read, and whether the record is kept, dropped or rejected."""
-    r = pipeline(spark, folder).records
+def filter_project(spark: SparkSession, folder: str, project_id: int = 2) -> DataFrame:
+    """Project id as read, and whether the record is kept for ``project_id``, dropped or rejected."""
+    r = pipeline(spark, folder, project_id).records
     return r.filter(F.col("project_outcome").isNotNull()).select(
         "source_pos", "project_id_read", F.col("project_outcome").alias("outcome")
     )
@@ -101,7 +101,9 @@ def resolve_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Flat fields of every kept record."""
     k = pipeline(spark, folder).kept
-    return k.select("source_pos", F.explode("flat").alias("name", "value")).select(
+    fields = k.select("source_pos", "type", F.explode("flat").alias("name", "value"))
+    null_unset = (F.col("type") == "profile_unset") & F.call_function("is_variant_null", F.col("value"))
+    return fields.filter(~F.coalesce(null_unset, F.lit(False)) | F.col("name").isin(*ENVELOPE_FIELDS)).select(
         "source_pos", "name", F.to_json(F.col("value")).alias("value_json")
     )
 

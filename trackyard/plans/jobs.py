@@ -9,13 +9,14 @@ leaves the same files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackyard.operators import schema as S
 from trackyard.plans.pipeline import _LOCK, Pipeline, pipeline
 from trackyard.plans.users import users
 from trackyard.session import path_exists
-from trackyard.sources.log import POSITION
 
 EVENT_KEY = ["distinct_id", "type", "event", "time", "row_id"]
 
@@ -36,9 +37,8 @@ def rejects(p: Pipeline, unknown_users: DataFrame | None = None) -> DataFrame:
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every refused log message with its raw text and reason, as the jobs write it."""
     p = pipeline(spark, folder)
-    u = users(spark, folder)
-    unknown = u.resolved.filter(F.col("method") == "unknown_user")
-    return p.materializer("rejects")(rejects(p, unknown), "table")
+    unknown = users(spark, folder).resolved.filter(F.col("method") == "unknown_user")
+    return p.written("rejects", lambda: p.materializer("rejects")(rejects(p, unknown), "table"))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,20 +85,26 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, key: list
     rows.write.mode("overwrite").parquet(f"{stage}/incoming")
     incoming = spark.read.schema(rows.schema).parquet(f"{stage}/incoming")
     table = spark.read.schema(rows.schema).parquet(path)
-    touched = incoming.select("date").distinct()
-    current = table.join(touched, "date", "left_semi")
+    touched = incoming.select(F.col("date").alias("touched")).distinct()
+    # Rows without a date share a partition too.
+    current = table.join(touched, table["date"].eqNullSafe(touched["touched"]), "left_semi")
     upsert_by_key(current, incoming, key).write.mode("overwrite").parquet(f"{stage}/merged")
     spark.read.parquet(f"{stage}/merged").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "date").parquet(path)
 
 
 def events_job(p: Pipeline) -> DataFrame:
+    """The events table of this run, written once."""
+    return p.written("events", lambda: update_events(p, f"{p.work_dir}/tables/events-{uuid.uuid4().hex}"))
+
+
+def update_events(p: Pipeline, path: str) -> DataFrame:
     """Write this run's events: new log events and backfilled stored rows, upserted by date partition.
 
-    The table starts as a copy of the stored events. New property columns are
+    The table at ``path`` starts as a copy of the stored events; one that an
+    earlier run or session left there is extended. New property columns are
     added as the log brings them; older rows hold NULL in them.
     """
-    path = f"{p.work_dir}/tables/events"
     added = added_event_columns(p)
     stitched = p.stitched_events(added)
     written = ~F.col("stored") | (F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id")))
@@ -106,7 +112,7 @@ def events_job(p: Pipeline) -> DataFrame:
     if not path_exists(p.spark, path):
         base = stitched.filter(F.col("stored")).drop("ord", "signup_pos", "stored", "old_user_id")
         base.select(*[F.col(f"`{c}`") for c in rows.columns]).write.partitionBy("date").parquet(path)
-    upsert_partitions(p.spark, path, rows, EVENT_KEY, f"{p.work_dir}/tables/_events_stage")
+    upsert_partitions(p.spark, path, rows, EVENT_KEY, f"{p.work_dir}/stage/{uuid.uuid4().hex}")
     return p.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -123,7 +129,7 @@ def events_table(spark: SparkSession, folder: str) -> DataFrame:
 def users_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the users snapshot of this run and return it."""
     u = users(spark, folder)
-    return u.p.materializer("tables")(u.users_table, "users")
+    return u.p.written("users", lambda: u.p.materializer("tables")(u.users_table, "users"))
 
 
 def widened_event_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,12 +169,15 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     p = pipeline(spark, folder)
     cols = ["distinct_id", "type", "event", "time", "row_id", "source_pos", "user_id", "date"]
-    path = f"{p.work_dir}/tables/events_upserted"
-    if not path_exists(spark, path):
+
+    def write() -> DataFrame:
+        path = f"{p.work_dir}/tables/events_upserted-{uuid.uuid4().hex}"
         p.tables.event_store.select(*cols).write.partitionBy("date").parquet(path)
-    incoming = p.events_table.filter(~F.col("stored")).select(*cols)
-    upsert_partitions(spark, path, incoming, EVENT_KEY, f"{p.work_dir}/tables/_events_upsert_stage")
-    return spark.read.schema(incoming.schema).parquet(path).select(*cols)
+        incoming = p.events_table.filter(~F.col("stored")).select(*cols)
+        upsert_partitions(spark, path, incoming, EVENT_KEY, f"{p.work_dir}/stage/{uuid.uuid4().hex}")
+        return spark.read.schema(incoming.schema).parquet(path).select(*cols)
+
+    return p.written("events_upserted", write)
 
 
 # -- tables ------------------------------------------------------------------
@@ -235,8 +244,10 @@ def resume_after_commit(spark: SparkSession, folder: str) -> DataFrame:
     base = pipeline(spark, folder)
     p = Pipeline(spark, folder, base.settings.project_id, log=restricted_log(base), tag="resume")
     ev = p.events_table
-    commits = p.tables.log().select(*POSITION).join(restricted_log(base).select(*POSITION), POSITION, "left_semi")
-    new_commits = commits.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset")).withColumn(
-        "committed_at", F.lit(p.run_time).cast("timestamp"))
+    # Partitions without new messages keep their commit, so the next restart skips them too.
+    earlier = p.tables.log_commits.select("topic", "partition", "committed_offset")
+    reached = p.tables.log().select("topic", "partition", F.col("offset").alias("committed_offset"))
+    new_commits = earlier.unionByName(reached).groupBy("topic", "partition").agg(
+        F.max("committed_offset").alias("committed_offset")).withColumn("committed_at", F.lit(p.run_time).cast("timestamp"))
     p.materializer("commits")(new_commits, "log_commits")
     return ev.select("source_pos", "distinct_id", "type", "event", "time", "date", "user_id")

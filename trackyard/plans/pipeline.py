@@ -8,6 +8,8 @@ re-parsing the JSON for every branch.
 from __future__ import annotations
 
 import threading
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,7 +18,7 @@ from trackyard.operators import clean as C
 from trackyard.operators import events as E
 from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
-from trackyard.session import app_id, ensure_checkpoint_dir, prepare, run_folder
+from trackyard.session import app_id, ensure_checkpoint_dir, folder_state, prepare, run_folder
 from trackyard.sources.tables import TableFolder
 
 _PIPELINES: dict = {}
@@ -24,11 +26,12 @@ _LOCK = threading.RLock()
 
 
 def pipeline(spark: SparkSession, folder: str, project_id: int = 2) -> "Pipeline":
-    """The pipeline of a folder, shared by all queries of one session."""
-    key = (id(spark), folder.rstrip("/"), project_id)
+    """The pipeline of a folder, shared by all queries of one session until the folder's files change."""
+    state = folder_state(spark, folder)
+    key = (id(spark), folder.rstrip("/"), project_id, state)
     with _LOCK:
         if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, folder, project_id)
+            _PIPELINES[key] = Pipeline(spark, folder, project_id, tag=state)
         return _PIPELINES[key]
 
 
@@ -47,6 +50,9 @@ def once(method):
 
 
 def default_checkpoint_dir(spark: SparkSession) -> str:
+    """The warehouse folder, for sessions on one machine; a cluster must name a shared folder."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     wh = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     return f"{wh}/_trackyard_checkpoints"
 
@@ -61,6 +67,14 @@ class Pipeline:
         self.settings = self.tables.settings(project_id)
         self._log = log
         self.tag = tag
+        self._written: dict[str, DataFrame] = {}
+
+    def written(self, name: str, write: Callable[[], DataFrame]) -> DataFrame:
+        """The output ``name`` of this run, written when first asked for."""
+        with _LOCK:
+            if name not in self._written:
+                self._written[name] = write()
+            return self._written[name]
 
     @property
     def log(self) -> DataFrame:
@@ -76,11 +90,14 @@ class Pipeline:
         return run_folder(self.spark, self.tables.base, str(self.settings.project_id), self.tag, app_id(self.spark))
 
     def materializer(self, prefix: str):
-        """A function that writes an intermediate table under this run's folder and reads it back."""
+        """A function that writes a table under this run's folder and reads it back.
+
+        Every write gets a folder of its own, so results returned earlier stay readable.
+        """
 
         def write(df: DataFrame, name: str) -> DataFrame:
-            path = f"{self.work_dir}/{prefix}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            path = f"{self.work_dir}/{prefix}/{name}-{uuid.uuid4().hex}"
+            df.write.parquet(path)
             return self.spark.read.parquet(path)
 
         return write
@@ -93,8 +110,8 @@ class Pipeline:
         reads it, later stages prune it to the columns they use, and the long
         cleaning lineage is cut.
         """
-        path = f"{self.work_dir}/records"
-        C.record_table(C.clean(self.log, self.settings)).write.mode("overwrite").parquet(path)
+        path = f"{self.work_dir}/records-{uuid.uuid4().hex}"
+        C.record_table(C.clean(self.log, self.settings)).write.parquet(path)
         return C.profile_payload(self.spark.read.parquet(path))
 
     @property

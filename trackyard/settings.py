@@ -86,7 +86,7 @@ EVENT_SYSTEM_COLUMNS = ("source_pos", "synced_at", "seq", "user_id", "date")
 USER_SYSTEM_COLUMNS = ("first_id", "second_id", "source_pos", "synced_at", "seq")
 
 # Fields of a profile record that are not part of its payload.
-NON_PAYLOAD_FIELDS = ("type", "time", "project_id", "project", "distinct_id", "user_id", "event")
+NON_PAYLOAD_FIELDS = ("type", "time", "project_id", "project", "distinct_id", "user_id")
 
 # Identity columns that profile changes can never write.
 IDENTITY_COLUMNS = ("id", "first_id", "second_id")

@@ -149,11 +149,13 @@ class StreamState:
 
     def users_view(self) -> DataFrame:
         done = self.committed()
-        if done is None:
+        written = None if done is None else read_batches(self.spark, self.path("users"))
+        if written is None:
+            # Nothing ran yet, or the project leaves user updates off: the stored table stands.
             snap = snapshot_from_store(self.user_store, [c for c, _ in self.user_columns])
         else:
             last = done.agg(F.max("batch_id")).collect()[0][0]
-            snap = read_batches(self.spark, self.path("users")).filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+            snap = written.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
         return typed_users(snap, self.user_columns, self.settings.zone)
 
     def rejects_view(self) -> DataFrame:
