@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame below ``spark.checkpoint.dir`` and read it back.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which all executors of a cluster share.
 
-    The folder must be one that all executors share, so a lost executor costs
-    its running tasks only. Fails if the setting is missing.
+    Only a session that runs on one machine may leave the setting out; its
+    warehouse folder serves then.
     """
-    spark = frame.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    path = f"{root.rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    return folder.rstrip("/")
+
+
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back, so a lost executor costs its running tasks only."""
+    path = f"{shared_folder(frame.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
