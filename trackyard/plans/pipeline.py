@@ -35,6 +35,12 @@ def pipeline(spark: SparkSession, folder: str, project_id: int = 2) -> "Pipeline
         return _PIPELINES[key]
 
 
+def start_anew() -> None:
+    """Forget all runs of this session, so the next query computes everything it needs."""
+    with _LOCK:
+        _PIPELINES.clear()
+
+
 def once(method):
     """Like ``cached_property``, computed once per object even when queries run on several threads."""
     name = f"_once_{method.__name__}"

@@ -78,16 +78,13 @@ class Users:
         return r.join(res, "source_pos").withColumn("ord", F.struct("seq", "partition", "offset"))
 
 
-_USERS: dict = {}
-
-
 def users(spark: SparkSession, folder: str) -> Users:
+    """The users side of the folder's current run."""
     p = pipeline(spark, folder)
-    key = id(p)
     with _LOCK:
-        if key not in _USERS:
-            _USERS[key] = Users(p)
-        return _USERS[key]
+        if not hasattr(p, "_users_side"):
+            p._users_side = Users(p)
+        return p._users_side
 
 
 # -- queries -----------------------------------------------------------------
