@@ -81,7 +81,9 @@ def run_model(stored: list[dict], records: list[dict], ids_only: bool = False):
                 continue
             if ids_only:
                 continue
-            payload = {k: v for k, v in json.loads(r["payload"] or "{}").items() if k not in IDENTITY and v != "null"}
+            # Null values count in unsets only, where any value is a placeholder.
+            named = {k: v for k, v in json.loads(r["payload"] or "{}").items() if k not in IDENTITY}
+            payload = {k: v for k, v in named.items() if t == "profile_unset" or v != "null"}
             if t == "profile_unset":
                 if rid in table:
                     for k in payload:
