@@ -8,12 +8,14 @@ distinct ids linked by records and stored rows), so the replay is partitioned
 by component: Spark hash-partitions stored rows and records by component and
 sorts each partition by (component, order), and one ``mapInPandas`` pass per
 partition replays its components one after another. Different partitions
-replay in parallel on all executors.
+replay in parallel on all executors. What happens to each record is passed on
+at once, so a partition holds the users of one component, not its records.
 """
 
 from __future__ import annotations
 
 import json
+from collections import OrderedDict
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -29,7 +31,8 @@ REPLAY_INPUT_COLUMNS = [
 # User ids cross into pandas as text: nullable 64-bit integers would become float64 there.
 REPLAY_OUTPUT_SCHEMA = (
     "out STRING, id STRING, first_id STRING, second_id STRING, source_pos STRING, written BOOLEAN, "
-    "props STRING, rec_pos STRING, method STRING, w0 BIGINT, w1 BIGINT, w2 BIGINT, w3 BIGINT"
+    "props STRING, rec_pos STRING, method STRING, moved_id STRING, moved_second STRING, "
+    "w0 BIGINT, w1 BIGINT, w2 BIGINT, w3 BIGINT"
 )
 
 
@@ -57,27 +60,33 @@ def _is_text_list(t: str) -> bool:
 
 
 def _decimal_json(d: Decimal) -> str:
-    s = format(d, "f")
-    return s
+    return format(d, "f")
 
 
 class UsersState:
-    """Users table of one identity component while its records are replayed."""
+    """Users table of one identity component while its records are replayed.
+
+    Records arrive in order and every write moves its row to the end of the
+    indexes, so the row last written for a device or login id is the last one
+    listed, however many rows share that id.
+    """
 
     def __init__(self, ids_only: bool):
         self.rows: dict[int, dict] = {}
-        self.by_first: dict[str, set] = {}
-        self.by_second: dict[str, set] = {}
+        self.by_first: dict[str, OrderedDict] = {}
+        self.by_second: dict[str, OrderedDict] = {}
         self.ids_only = ids_only
+        self.changed: set[int] = set()
 
     def _index(self, rid: int, col: str, old, new):
         idx = self.by_first if col == "first_id" else self.by_second
         if old is not None:
-            s = idx.get(old)
-            if s is not None:
-                s.discard(rid)
+            holders = idx[old]
+            del holders[rid]
+            if not holders:
+                del idx[old]
         if new is not None:
-            idx.setdefault(new, set()).add(rid)
+            idx.setdefault(new, OrderedDict())[rid] = None
 
     def set_identity(self, rid: int, col: str, value):
         row = self.rows[rid]
@@ -94,26 +103,31 @@ class UsersState:
         if row is not None:
             self._index(rid, "first_id", row["first_id"], None)
             self._index(rid, "second_id", row["second_id"], None)
+            self.changed.add(rid)
 
     def touch(self, rid: int, order, pos):
         row = self.rows[rid]
         row["last"] = order
         row["pos"] = pos
         row["written"] = True
+        self.changed.add(rid)
+        if row["first_id"] is not None:
+            self.by_first[row["first_id"]].move_to_end(rid)
+        if row["second_id"] is not None:
+            self.by_second[row["second_id"]].move_to_end(rid)
+
+    def latest(self, holders: OrderedDict | None) -> int | None:
+        """The row last written among those that hold an id."""
+        return next(reversed(holders)) if holders else None
 
-    def latest(self, ids) -> int | None:
-        best = None
-        for rid in ids or ():
-            r = self.rows.get(rid)
-            if r is None:
-                continue
-            if best is None or r["last"] > self.rows[best]["last"]:
-                best = rid
-        return best
 
+def _out_row(kind: str, order=(None, None, None, None), **values) -> tuple:
+    """One output row; columns not given are NULL."""
+    return (kind, *[values.get(column) for column in _OUT_COLUMNS[1:-4]], *[None if o is None else int(o) for o in order])
 
-def _apply(st: UsersState, rec, outcomes: list) -> None:
-    """Apply one stored row or record to the component state."""
+
+def _apply(st: UsersState, rec, out: list) -> None:
+    """Apply one stored row or record to the component state and append what came of it to ``out``."""
     order = (rec.o0, rec.o1, rec.o2, rec.o3)
     t = rec.rtype
     pos = rec.source_pos
@@ -139,7 +153,7 @@ def _apply(st: UsersState, rec, outcomes: list) -> None:
         found = st.latest(st.by_first.get(rec.original_id))
         if found is not None:
             old = st.rows[found]
-            moved_first = old["first_id"]
+            moved_first, moved_second = old["first_id"], old["second_id"]
             moved_props = dict(old["props"])
             st.delete(found)
             row = st.ensure(u)
@@ -147,13 +161,14 @@ def _apply(st: UsersState, rec, outcomes: list) -> None:
             st.set_identity(u, "first_id", moved_first)
             row["props"].update(moved_props)
             st.touch(u, order, pos)
-            outcomes.append(("merge", u, moved_first, rec.distinct_id, pos, found))
+            out.append(_out_row("merge", order, id=str(u), first_id=moved_first, second_id=rec.distinct_id, rec_pos=pos,
+                                moved_id=str(found), moved_second=moved_second))
         else:
             st.ensure(u)
             st.set_identity(u, "first_id", rec.original_id)
             st.set_identity(u, "second_id", rec.distinct_id)
             st.touch(u, order, pos)
-            outcomes.append(("insert", u, rec.original_id, rec.distinct_id, pos, None))
+            out.append(_out_row("insert", order, id=str(u), first_id=rec.original_id, second_id=rec.distinct_id, rec_pos=pos))
         return
     # Profile records: resolve the row, then apply.
     if rec.uid is not None and not (isinstance(rec.uid, float) and pd.isna(rec.uid)):
@@ -166,7 +181,7 @@ def _apply(st: UsersState, rec, outcomes: list) -> None:
             method = "first_id"
         if rid is None:
             method = "unknown_user"
-    outcomes.append(("resolve", rid, None, None, pos, method))
+    out.append(_out_row("resolve", order, id=None if rid is None else str(rid), rec_pos=pos, method=method))
     if rid is None:
         return
     if t == "profile_delete":
@@ -210,26 +225,20 @@ def _apply(st: UsersState, rec, outcomes: list) -> None:
     st.touch(rid, order, pos)
 
 
-def _finish(st: UsersState, outcomes: list, out: list) -> None:
-    """Append the component's final rows and per-record outcomes to ``out``."""
+def _props_json(props: dict) -> str:
+    """Properties as one JSON object whose values are the compact JSON texts."""
+    return json.dumps(dict(sorted(props.items())), ensure_ascii=False, separators=(",", ":"))
+
+
+def _finish(st: UsersState, out: list) -> None:
+    """Append the component's final rows to ``out``."""
     for rid, row in st.rows.items():
-        # Properties travel as one JSON object whose values are the compact JSON texts.
-        props = json.dumps(dict(sorted(row["props"].items())), ensure_ascii=False, separators=(",", ":"))
-        w = row["last"]
-        out.append(("row", str(rid), row["first_id"], row["second_id"], row["pos"], row["written"], props, None, None,
-                    int(w[0]), int(w[1]), int(w[2]), int(w[3])))
-    for kind, rid, first, second, pos, extra in outcomes:
-        if kind == "resolve":
-            out.append(("resolve", None if rid is None else str(rid), None, None, None, None, None, pos, extra,
-                        None, None, None, None))
-        elif kind == "insert":
-            out.append(("insert", str(rid), first, second, None, None, None, pos, None, None, None, None, None))
-        else:
-            out.append(("merge", str(rid), first, second, None, None, None, pos, str(extra), None, None, None, None))
+        out.append(_out_row("row", row["last"], id=str(rid), first_id=row["first_id"], second_id=row["second_id"],
+                            source_pos=row["pos"], written=row["written"], props=_props_json(row["props"])))
 
 
 _OUT_COLUMNS = ["out", "id", "first_id", "second_id", "source_pos", "written", "props", "rec_pos", "method",
-                "w0", "w1", "w2", "w3"]
+                "moved_id", "moved_second", "w0", "w1", "w2", "w3"]
 
 
 def _frame(out: list) -> pd.DataFrame:
@@ -239,7 +248,27 @@ def _frame(out: list) -> pd.DataFrame:
     return frame
 
 
-def replay_partition(batches, ids_only: bool, flush_rows: int = 50_000):
+class Versions:
+    """Reports a user's state after every record that changed it, in the watched columns."""
+
+    def __init__(self, columns: tuple[str, ...]):
+        self.columns = columns
+        self.shown: dict[int, tuple | None] = {}
+
+    def report(self, st: UsersState, rec, out: list) -> None:
+        for rid in st.changed:
+            row = st.rows.get(rid)
+            props = {} if row is None else {c: row["props"][c] for c in self.columns if c in row["props"]}
+            state = None if row is None else (row["first_id"], row["second_id"], props)
+            if rid in self.shown and self.shown[rid] == state:
+                continue
+            self.shown[rid] = state
+            first, second, _ = state or (None, None, None)
+            out.append(_out_row("version", (rec.o0, rec.o1, rec.o2, rec.o3), id=str(rid), first_id=first, second_id=second,
+                                rec_pos=rec.source_pos, written=row is not None, props=_props_json(props)))
+
+
+def replay_partition(batches, ids_only: bool, watched: tuple[str, ...] = (), flush_rows: int = 10_000):
     """Replay every component of a partition whose rows arrive sorted by (component, phase, order).
 
     Components are replayed one after another in a single pass; only the
@@ -247,41 +276,43 @@ def replay_partition(batches, ids_only: bool, flush_rows: int = 50_000):
     """
     component = None
     st = None
-    outcomes: list = []
+    versions = None
     out: list = []
     for pdf in batches:
         for rec in pdf.itertuples(index=False):
             if st is None or rec.component != component:
                 if st is not None:
-                    _finish(st, outcomes, out)
-                st, outcomes, component = UsersState(ids_only), [], rec.component
-            _apply(st, rec, outcomes)
-        if len(out) >= flush_rows:
-            yield _frame(out)
-            out = []
+                    _finish(st, out)
+                st, component = UsersState(ids_only), rec.component
+                versions = Versions(watched) if watched else None
+            st.changed.clear()
+            _apply(st, rec, out)
+            if versions is not None:
+                versions.report(st, rec, out)
+            if len(out) >= flush_rows:
+                yield _frame(out)
+                out = []
     if st is not None:
-        _finish(st, outcomes, out)
+        _finish(st, out)
     yield _frame(out)
 
 
-def replay_component(pdf: pd.DataFrame, ids_only: bool) -> pd.DataFrame:
-    """Replay one component's stored rows and records (any order); return rows and outcomes."""
-    pdf = pdf.sort_values(["phase", "o0", "o1", "o2", "o3"], kind="mergesort")
-    return pd.concat(list(replay_partition([pdf.assign(component=0)], ids_only)), ignore_index=True)
-
-
-def replay(inputs: DataFrame, ids_only: bool = False) -> DataFrame:
+def replay(inputs: DataFrame, ids_only: bool = False, watched: tuple[str, ...] = ()) -> DataFrame:
     """Run the ordered replay per identity component (``component`` column of ``inputs``).
 
+    The result holds one 'row' per user left, and what came of each record:
+    'resolve', 'insert' or 'merge', plus a 'version' for every change of an id or
+    of a ``watched`` property.
+
     Rows are hash-partitioned by component and sorted by (component, phase,
     order) inside each partition; one Python pass per partition replays its
     components back to back.
     """
     inp = inputs.select(*REPLAY_INPUT_COLUMNS).withColumn("uid", F.col("uid").cast("string"))
     # No fixed partition count: adaptive execution sizes the shuffle to the data.
-    ordered = inp.repartition("component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3")
-    out = ordered.mapInPandas(lambda it: replay_partition(it, ids_only), REPLAY_OUTPUT_SCHEMA)
-    return out.withColumn("id", F.col("id").cast("bigint"))
+    ordered = inp.repartition("component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3", "uid")
+    out = ordered.mapInPandas(lambda it: replay_partition(it, ids_only, watched), REPLAY_OUTPUT_SCHEMA)
+    return out.withColumn("id", F.col("id").cast("bigint")).withColumn("moved_id", F.col("moved_id").cast("bigint"))
 
 
 def payload_json(payload: F.Column) -> F.Column:

@@ -61,16 +61,18 @@ def replay_records(records: DataFrame, only_signups: bool = False) -> DataFrame:
     return out.withColumn("first_id", null_s).withColumn("second_id", null_s)
 
 
-def _collapse_partition(batches):
+def _collapse_partition(batches, keep_first: bool):
     """Drop identity writes that the next relevant record overwrites unobserved.
 
     Rows arrive sorted by (component, phase, order) within the partition. A
     write of (user, flag, id) is dropped when the next record for the same
     (user, flag) in its component is an identical write and no reader (a signup
     or a profile record resolved by distinct id) of the component comes between
-    them. Rows are emitted once their fate is known; the replay sorts again.
+    them. With ``keep_first`` the first write of such a run stays too, for
+    callers that ask when a value began. Rows are emitted once their fate is
+    known; the replay sorts again.
     """
-    pending: dict = {}
+    pending: dict = {}  # (user, flag) -> last write, and whether it is already out
     component = None
     columns = None
     for pdf in batches:
@@ -80,38 +82,48 @@ def _collapse_partition(batches):
         for row in pdf.itertuples(index=False, name=None):
             comp = row[ci["component"]]
             if comp != component:
-                out.extend(pending.values())
+                out.extend(last for last, is_out in pending.values() if not is_out)
                 pending = {}
                 component = comp
             t = row[ci["rtype"]]
             uid = row[ci["uid"]]
             if t == "identity":
                 key = (uid, row[ci["flag"]])
-                prev = pending.get(key)
-                if prev is not None and prev[ci["distinct_id"]] != row[ci["distinct_id"]]:
+                prev, is_out = pending.get(key, (None, True))
+                begins = prev is None or prev[ci["distinct_id"]] != row[ci["distinct_id"]]
+                if begins and not is_out:
                     out.append(prev)
-                pending[key] = row
+                if begins and keep_first:
+                    out.append(row)
+                pending[key] = (row, begins and keep_first)
                 continue
             if t == "signup" or (t in PROFILE_TYPES and uid is None):
-                out.extend(pending.values())
+                out.extend(last for last, is_out in pending.values() if not is_out)
                 pending = {}
+            elif t == "profile_delete":
+                # A write after a delete begins a new row, so it starts a run of its own.
+                for key in ((uid, True), (uid, False)):
+                    last, is_out = pending.pop(key, (None, True))
+                    if not is_out:
+                        out.append(last)
             out.append(row)
         yield pd.DataFrame(out, columns=columns)
-    if pending and columns is not None:
-        yield pd.DataFrame(list(pending.values()), columns=columns)
+    left = [last for last, is_out in pending.values() if not is_out]
+    if left:
+        yield pd.DataFrame(left, columns=columns)
 
 
-def collapse(inputs: DataFrame, partitions: int) -> DataFrame:
+def collapse(inputs: DataFrame, partitions: int, keep_first: bool = False) -> DataFrame:
     """Remove unobservable repeated identity writes; exact, and split across range partitions.
 
     Range partitioning on (component, order) splits even a component holding a
     large share of all records over many tasks.
     """
     keys = ["component", "phase", "o0", "o1", "o2", "o3"]
-    ranged = inputs.withColumn("uid", F.col("uid").cast("string"))
-    ranged = (ranged.repartitionByRange(partitions, *keys) if partitions else ranged.repartitionByRange(*keys))
+    inputs = inputs.withColumn("uid", F.col("uid").cast("string"))
+    ranged = (inputs.repartitionByRange(partitions, *keys) if partitions else inputs.repartitionByRange(*keys))
     ranged = ranged.sortWithinPartitions(*keys)
-    return ranged.mapInPandas(_collapse_partition, ranged.schema)
+    return ranged.mapInPandas(lambda batches: _collapse_partition(batches, keep_first), ranged.schema)
 
 
 def touched_rows(snapshot: DataFrame, log_inputs: DataFrame) -> DataFrame:
@@ -130,11 +142,12 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
 
 
 def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, partitions: int, at,
-               materialize=_identity) -> tuple[DataFrame, DataFrame]:
+               materialize=_identity, watched: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Apply ``log_inputs`` (from ``replay_records``) to ``snapshot``; return (new snapshot, outcomes).
 
     Outcomes hold one row per profile record ('resolve': id and method) and per
-    signup ('insert' or 'merge'). ``materialize(df, name)`` stores an
+    signup ('insert' or 'merge'), and a 'version' for every change of an id or of a
+    ``watched`` property if any are named. ``materialize(df, name)`` stores an
     intermediate result (a table write or a checkpoint) and returns it read back.
     """
     touched = touched_rows(snapshot, log_inputs)
@@ -166,10 +179,10 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
     unknown = inputs.filter(F.col("component").isNull()).select(
         F.lit("resolve").alias("out"), F.lit(None).cast("bigint").alias("id"), F.col("source_pos").alias("rec_pos"),
         F.lit("unknown_user").alias("method"))
-    out = replay(collapse(inputs.filter(F.col("component").isNotNull()), partitions).select(*REPLAY_INPUT_COLUMNS), ids_only)
+    out = replay(collapse(inputs.filter(F.col("component").isNotNull()), partitions, bool(watched)).select(
+        *REPLAY_INPUT_COLUMNS), ids_only, watched)
     out = materialize(out, "replayed")
-    outcomes = out.filter(F.col("out") != "row").select("out", "id", "rec_pos", "method", "first_id", "second_id").unionByName(
-        unknown, allowMissingColumns=True)
+    outcomes = out.filter(F.col("out") != "row").unionByName(unknown, allowMissingColumns=True)
 
     replayed = out.filter(F.col("out") == "row")
     old = touched.select(F.col("id").alias("old_id"), F.col("synced_at").alias("old_synced_at"))
@@ -182,11 +195,13 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
     return materialize(untouched.unionByName(replayed), "snapshot"), materialize(outcomes, "outcomes")
 
 
-def typed_users(snapshot: DataFrame, prop_columns: list[tuple[str, str]], zone: str) -> DataFrame:
-    """Users rows with typed property columns converted from the raw values."""
+def typed_properties(states: DataFrame, columns, prop_columns: list[tuple[str, str]], zone: str) -> DataFrame:
+    """``columns`` of user states, and typed property columns converted from the raw values in ``props``."""
     texts = F.from_json(F.col("props"), "map<string,string>")
     pm = F.transform_values(texts, lambda k, v: F.call_function("try_parse_json", v))
-    return snapshot.withColumn("pm", pm).select(
-        "id", "first_id", "second_id", "source_pos", "synced_at",
-        *[to_declared(F.col("pm")[c], t, zone).alias(c) for c, t in prop_columns],
-    )
+    return states.withColumn("pm", pm).select(*columns, *[to_declared(F.col("pm")[c], t, zone).alias(c) for c, t in prop_columns])
+
+
+def typed_users(snapshot: DataFrame, prop_columns: list[tuple[str, str]], zone: str) -> DataFrame:
+    """Users rows with typed property columns."""
+    return typed_properties(snapshot, ("id", "first_id", "second_id", "source_pos", "synced_at"), prop_columns, zone)

@@ -10,12 +10,14 @@ leaves the same files.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trackyard.operators import clean as C
 from trackyard.operators import schema as S
 from trackyard.plans.pipeline import _LOCK, Pipeline, pipeline
-from trackyard.plans.users import users
+from trackyard.plans.users import users, users_of
 from trackyard.session import path_exists
 
 EVENT_KEY = ["distinct_id", "type", "event", "time", "row_id"]
@@ -101,17 +103,18 @@ def events_job(p: Pipeline) -> DataFrame:
 def update_events(p: Pipeline, path: str) -> DataFrame:
     """Write this run's events: new log events and backfilled stored rows, upserted by date partition.
 
-    The table at ``path`` starts as a copy of the stored events; one that an
-    earlier run or session left there is extended. New property columns are
+    A new table at ``path`` takes the stored events too; one that an earlier run or
+    session left there is extended. New property columns are
     added as the log brings them; older rows hold NULL in them.
     """
-    added = added_event_columns(p)
-    stitched = p.stitched_events(added)
-    written = ~F.col("stored") | (F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id")))
-    rows = stitched.filter(written).drop("ord", "signup_pos", "stored", "old_user_id")
+    flags = ("ord", "signup_pos", "stored", "old_user_id")
+    stitched = p.stitched_events(added_event_columns(p))
     if not path_exists(p.spark, path):
-        base = stitched.filter(F.col("stored")).drop("ord", "signup_pos", "stored", "old_user_id")
-        base.select(*[F.col(f"`{c}`") for c in rows.columns]).write.partitionBy("date").parquet(path)
+        table = stitched.drop(*flags)
+        table.write.partitionBy("date").parquet(path)
+        return p.spark.read.schema(table.schema).parquet(path)
+    written = ~F.col("stored") | (F.col("signup_pos").isNotNull() & ~F.col("old_user_id").eqNullSafe(F.col("user_id")))
+    rows = stitched.filter(written).drop(*flags)
     upsert_partitions(p.spark, path, rows, EVENT_KEY, f"{p.work_dir}/stage/{uuid.uuid4().hex}")
     return p.spark.read.schema(rows.schema).parquet(path)
 
@@ -180,6 +183,60 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     return p.written("events_upserted", write)
 
 
+# -- all projects ------------------------------------------------------------
+
+
+def split_by_project(p: Pipeline, projects: list[int]) -> DataFrame:
+    """The log's messages with the tracked project each names, stored by project.
+
+    One light pass reads only the envelope, so each project's run parses its own
+    messages instead of the whole log.
+    """
+    read = C.filter_project(C.validate_envelope(C.parse_log(p.log)), p.settings.project_id)
+    path = f"{p.work_dir}/by_project-{uuid.uuid4().hex}"
+    messages = read.filter(F.col("project_id_read").isin(projects)).select(
+        "topic", "partition", "offset", "log_ts", "value", F.col("project_id_read").alias("of_project"))
+    messages.write.partitionBy("of_project").parquet(path)
+    return p.spark.read.schema(messages.schema).parquet(path)
+
+
+def register(p: Pipeline, base: str, path: str, schema) -> None:
+    """Name the files at ``path`` as the project's ``base`` table, in place of an earlier one."""
+    db, name = p.settings.db_name, p.settings.table_name(base)
+    p.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{p.work_dir}/warehouse/{db}.db'")
+    p.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    p.spark.catalog.createTable(f"`{db}`.`{name}`", path=path, source="parquet", schema=schema)
+
+
+def all_projects_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: load every tracked project from the shared log and give all their stored events.
+
+    Each project has its own settings and tables. Projects with user updates get
+    a users table, which holds identity columns only where the project asks so.
+    """
+    main = pipeline(spark, folder)
+    # Tracked projects is a small configuration table.
+    projects = sorted(r["project_id"] for r in main.tables.tracked_projects.select("project_id").distinct().collect())
+    messages = split_by_project(main, projects)
+    found = []
+    for project_id in projects:
+        own = messages.filter(F.col("of_project") == project_id).drop("of_project")
+        p = Pipeline(spark, folder, project_id, log=own, tag=main.tag)
+        path = f"{p.work_dir}/tables/events-{uuid.uuid4().hex}"
+        events = update_events(p, path)
+        register(p, "events", path, events.schema)
+        if p.settings.with_user_update:
+            u = users_of(p)
+            table = u.ids_only[0].select("id", "first_id", "second_id", "source_pos") if p.settings.ids_only else u.users_table
+            path = f"{p.work_dir}/tables/users-{uuid.uuid4().hex}"
+            table.write.parquet(path)
+            register(p, "users", path, table.schema)
+        found.append(events.select(
+            F.lit(project_id).cast("bigint").alias("project_id"), "source_pos", "distinct_id", "type", "event", "time", "date",
+            "user_id", "d_os", "amount"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # -- tables ------------------------------------------------------------------
 
 

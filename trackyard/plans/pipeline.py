@@ -19,13 +19,14 @@ from trackyard.operators import events as E
 from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
 from trackyard.session import app_id, ensure_checkpoint_dir, folder_state, prepare, run_folder
+from trackyard.settings import MAIN_PROJECT
 from trackyard.sources.tables import TableFolder
 
 _PIPELINES: dict = {}
 _LOCK = threading.RLock()
 
 
-def pipeline(spark: SparkSession, folder: str, project_id: int = 2) -> "Pipeline":
+def pipeline(spark: SparkSession, folder: str, project_id: int = MAIN_PROJECT) -> "Pipeline":
     """The pipeline of a folder, shared by all queries of one session until the folder's files change."""
     state = folder_state(spark, folder)
     key = (id(spark), folder.rstrip("/"), project_id, state)
@@ -66,7 +67,7 @@ def default_checkpoint_dir(spark: SparkSession) -> str:
 class Pipeline:
     """Cleaned records, event rows and stitched events of one log and its stored tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, project_id: int = 2, log: DataFrame | None = None, tag: str = ""):
+    def __init__(self, spark: SparkSession, folder: str, project_id: int = MAIN_PROJECT, log: DataFrame | None = None, tag: str = ""):
         self.spark = prepare(spark)
         ensure_checkpoint_dir(spark, default_checkpoint_dir(spark))
         self.tables = TableFolder(spark, folder)
@@ -82,6 +83,18 @@ class Pipeline:
                 self._written[name] = write()
             return self._written[name]
 
+    @property
+    def event_store(self) -> DataFrame:
+        """The stored events; they belong to the main project, so others start empty."""
+        store = self.tables.event_store
+        return store if self.settings.project_id == MAIN_PROJECT else store.limit(0)
+
+    @property
+    def user_store(self) -> DataFrame:
+        """The stored users, likewise."""
+        store = self.tables.user_store
+        return store if self.settings.project_id == MAIN_PROJECT else store.limit(0)
+
     @property
     def log(self) -> DataFrame:
         """The log this run reads: one row per distinct position."""
@@ -176,7 +189,7 @@ class Pipeline:
             *[to_new_column(F.col("flat")[c], t).alias(c) for c, t in added],
             at.alias("synced_at"), F.col("seq"), order_key().alias("ord"), F.lit(False).alias("stored"),
         )
-        stored = self.tables.event_store.select(
+        stored = self.event_store.select(
             "source_pos", "distinct_id", "type", "event", "time", "date", "row_id", "user_id",
             *[F.col(f"`{c}`") for c in prop_cols],
             *[F.lit(None).cast(log_rows.schema[c].dataType).alias(c) for c, _ in added],

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trackyard.operators import profiles as P
-from trackyard.operators.users_fold import fold_users, replay_records, snapshot_from_store, typed_users
+from trackyard.operators.users_fold import (
+    fold_users,
+    replay_records,
+    snapshot_from_store,
+    typed_properties,
+    typed_users,
+)
 from trackyard.plans.pipeline import _LOCK, Pipeline, once, pipeline
 from trackyard.settings import PROFILE_TYPES, USER_SYSTEM_COLUMNS
 
@@ -35,15 +41,15 @@ class Users:
 
     @property
     def snapshot0(self) -> DataFrame:
-        return snapshot_from_store(self.p.tables.user_store, [c for c, _ in self.stored_property_columns])
+        return snapshot_from_store(self.p.user_store, [c for c, _ in self.stored_property_columns])
 
-    def run(self, only_signups: bool = False, ids_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    def run(self, only_signups: bool = False, ids_only: bool = False, watched: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
         """Fold the log onto the stored table; (snapshot, outcomes), both written under the run folder."""
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         mode = "signups" if only_signups else ("ids_only" if ids_only else "full")
         return fold_users(
             self.snapshot0, replay_records(self.p.records, only_signups), ids_only=ids_only, partitions=parts,
-            at=self.p.run_time, materialize=self.p.materializer(f"users_{mode}"),
+            at=self.p.run_time, materialize=self.p.materializer(f"users_{mode}"), watched=watched,
         )
 
     @once
@@ -58,6 +64,16 @@ class Users:
     def signups_only(self) -> tuple[DataFrame, DataFrame]:
         return self.run(only_signups=True)
 
+    @once
+    def versions(self) -> DataFrame:
+        """Every change that a log record made to a user's ids or reported properties."""
+        return self.run(watched=USER_OUTPUT_PROPERTIES)[1].filter(F.col("out") == "version")
+
+    def typed(self, states: DataFrame, *columns: str) -> DataFrame:
+        """The given columns of user states, and the reported properties with their declared types."""
+        reported = [(c, t) for c, t in self.stored_property_columns if c in USER_OUTPUT_PROPERTIES]
+        return typed_properties(states, columns, reported, self.p.settings.zone)
+
     def table(self, snapshot: DataFrame) -> DataFrame:
         return typed_users(snapshot, self.stored_property_columns, self.p.settings.zone)
 
@@ -80,7 +96,11 @@ class Users:
 
 def users(spark: SparkSession, folder: str) -> Users:
     """The users side of the folder's current run."""
-    p = pipeline(spark, folder)
+    return users_of(pipeline(spark, folder))
+
+
+def users_of(p: Pipeline) -> Users:
+    """The users side of a run."""
     with _LOCK:
         if not hasattr(p, "_users_side"):
             p._users_side = Users(p)
@@ -122,7 +142,43 @@ def signup_merges(spark: SparkSession, folder: str) -> DataFrame:
     out = users(spark, folder).full[1]
     return out.filter(F.col("out") == "merge").select(
         F.col("rec_pos").alias("source_pos"), F.col("id").alias("user_id"), F.col("first_id").alias("device_id"),
-        F.col("second_id").alias("login_id"), F.col("method").cast("bigint").alias("moved_id"))
+        F.col("second_id").alias("login_id"), "moved_id")
+
+
+def merge_chain_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the device rows merged into it, numbered in order of arrival."""
+    out = users(spark, folder).full[1]
+    merges = out.filter((F.col("out") == "merge") & (F.col("moved_id") != F.col("id"))).select(
+        "id", "w1", "w2", "w3", F.col("rec_pos").alias("source_pos"), F.col("first_id").alias("device_id"),
+        F.col("moved_id").alias("merged_id"), F.col("moved_second").alias("merged_login"))
+    steps = merges.groupBy("id").agg(F.count("*").alias("n_steps"))
+    step = F.row_number().over(Window.partitionBy("id").orderBy("w1", "w2", "w3")).cast("bigint")
+    return merges.withColumn("step", step).join(steps, "id").select(
+        "id", "step", "n_steps", "source_pos", "device_id", "merged_id", "merged_login")
+
+
+def users_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user's profile, with the time span in which it was valid.
+
+    The replay names each record that changed a user. Its raw values are typed
+    here, and a version whose typed values equal those before it is left out.
+    """
+    u = users(spark, folder)
+    order = ["w0", "w1", "w2", "w3"]
+    shown = ["first_id", "second_id", *USER_OUTPUT_PROPERTIES]
+    stored = u.snapshot0.select("id", "first_id", "second_id", F.lit(None).cast("string").alias("source_pos"),
+                                F.lit(False).alias("deleted"), "props", *order)
+    changes = u.versions.select("id", "first_id", "second_id", F.col("rec_pos").alias("source_pos"),
+                                (~F.col("written")).alias("deleted"), "props", *order)
+    states = u.typed(stored.unionByName(changes), "id", "source_pos", "deleted", "first_id", "second_id", *order)
+    by_time = Window.partitionBy("id").orderBy(*order)
+    state = F.struct("deleted", *shown)
+    fresh = states.withColumn("same", F.lag(state).over(by_time).eqNullSafe(state)).filter(~F.col("same"))
+    # Only rows taken from the stored table carry no log time.
+    since = fresh.withColumn("valid_from", F.when(F.col("w0") == 1, F.timestamp_micros("w1")))
+    return since.select(
+        "id", F.row_number().over(by_time).cast("bigint").alias("version"), "source_pos", "valid_from",
+        F.lead("valid_from").over(by_time).alias("valid_to"), "deleted", *shown)
 
 
 def project_ids_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,21 +190,21 @@ def write_users_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     """The change set of the users job: upserted rows (changed columns) and deleted ids."""
     u = users(spark, folder)
     new = u.users_table
-    old = u.p.tables.user_store
+    old = u.p.user_store
     return P.users_change_set(old, new, ["first_id", "second_id", *USER_OUTPUT_PROPERTIES])
 
 
 def users_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, deleted or updated by the users job, with the changed columns."""
     u = users(spark, folder)
-    return P.users_diff(u.p.tables.user_store, u.users_table, ["first_id", "second_id", *USER_OUTPUT_PROPERTIES])
+    return P.users_diff(u.p.user_store, u.users_table, ["first_id", "second_id", *USER_OUTPUT_PROPERTIES])
 
 
 def write_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users snapshot from keyed partial upserts and deletes applied to the stored table."""
     u = users(spark, folder)
     cols = ["first_id", "second_id", *USER_OUTPUT_PROPERTIES]
-    snap = P.apply_change_set(u.p.tables.user_store, u.users_table, cols)
+    snap = P.apply_change_set(u.p.user_store, u.users_table, cols)
     written = u.p.materializer("tables")(snap, "users_written")
     return written.select("id", "first_id", "second_id", "age", "points", "tags")
 
@@ -161,19 +217,19 @@ def profile_set(spark: SparkSession, folder: str) -> DataFrame:
 def profile_set_once(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest set-once value of every property the stored user had no value for."""
     u = users(spark, folder)
-    return P.profile_set_once(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
+    return P.profile_set_once(u.resolved_profiles(), u.p.user_store, u.stored_property_columns)
 
 
 def profile_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Stored number (or 0) plus the exact sum of numeric increments, per user and property."""
     u = users(spark, folder)
-    return P.profile_increment(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
+    return P.profile_increment(u.resolved_profiles(), u.p.user_store, u.stored_property_columns)
 
 
 def profile_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Users named by deletes, whether they were stored, and how many deletes named them."""
     u = users(spark, folder)
-    return P.profile_delete(u.resolved_profiles(), u.p.tables.user_store)
+    return P.profile_delete(u.resolved_profiles(), u.p.user_store)
 
 
 def profile_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,16 +240,16 @@ def profile_append(spark: SparkSession, folder: str) -> DataFrame:
 def profile_append_concat(spark: SparkSession, folder: str) -> DataFrame:
     """Concat mode: the stored list followed by every valid append in arrival order."""
     u = users(spark, folder)
-    return P.profile_append_concat(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
+    return P.profile_append_concat(u.resolved_profiles(), u.p.user_store, u.stored_property_columns)
 
 
 def profile_unset(spark: SparkSession, folder: str) -> DataFrame:
     """Properties named by unsets, and whether the stored user held a value for them."""
     u = users(spark, folder)
-    return P.profile_unset(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
+    return P.profile_unset(u.resolved_profiles(), u.p.user_store, u.stored_property_columns)
 
 
 def apply_mutations(spark: SparkSession, folder: str) -> DataFrame:
     """Final value of every property after folding all profile changes in arrival order."""
     u = users(spark, folder)
-    return P.apply_mutations(u.resolved_profiles(), u.p.tables.user_store, u.stored_property_columns)
+    return P.apply_mutations(u.resolved_profiles(), u.p.user_store, u.stored_property_columns)

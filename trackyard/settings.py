@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, functions as F
 
+# The project whose rows the stored tables hold.
+MAIN_PROJECT = 2
+
 # Record types that describe a tracked action and are stored as events.
 EVENT_TYPES = ("track", "track_signup")
 

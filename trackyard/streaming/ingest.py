@@ -165,16 +165,19 @@ class StreamState:
         return r.select("source_pos", "value", "reason")
 
 
-def run_stream(spark: SparkSession, log_path: str, state: StreamState, checkpoint: str, *, events: bool = True,
-               users: bool = True, max_files_per_trigger: int | None = None, wait: bool = True):
-    """Consume the log at ``log_path`` as a stream until it is drained (``availableNow``)."""
-    src = read_log(spark, log_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+def run_stream(log: DataFrame, state: StreamState, checkpoint: str, *, events: bool = True, users: bool = True,
+               every: str | None = None, wait: bool = True):
+    """Keep the tables of ``state`` current from a streaming log (``read_log`` or ``read_kafka``).
+
+    With an interval such as '1 minute' in ``every`` it runs until stopped;
+    without one it ends when the log is drained.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def each(batch: DataFrame, batch_id: int) -> None:
         state.process(batch, batch_id, events=events, users=users)
 
-    q = (src.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if wait:
         q.awaitTermination()
     return q

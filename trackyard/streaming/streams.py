@@ -1,8 +1,8 @@
 """Streaming queries: consume the tracking log as a stream and return the tables it leaves.
 
 Each function takes ``(spark, folder)``, drains the log of ``folder`` with an
-``availableNow`` trigger (a production deployment uses a processing-time
-trigger on Kafka instead), and returns the resulting table. Stream state and
+``availableNow`` trigger (a production deployment passes ``run_stream`` a Kafka
+topic and an interval instead), and returns the resulting table. Stream state and
 checkpoints live under the shared checkpoint folder; running a function again
 resumes from its checkpoint, finds nothing new and returns the same rows.
 """
@@ -11,28 +11,31 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackyard.plans.pipeline import pipeline
-from trackyard.plans.users import users
+from trackyard.plans.users import users_of
 from trackyard.session import run_folder
+from trackyard.settings import MAIN_PROJECT
+from trackyard.sources.log import read_log
 from trackyard.streaming.ingest import StreamState, hourly_activity_stream, hourly_view, run_stream
 
 
-def _state(spark: SparkSession, folder: str, name: str) -> tuple[StreamState, str]:
-    p = pipeline(spark, folder)
-    u = users(spark, folder)
+def _state(spark: SparkSession, folder: str, name: str, project_id: int = MAIN_PROJECT) -> tuple[StreamState, str]:
+    p = pipeline(spark, folder, project_id)
+    u = users_of(p)
     root = run_folder(spark, p.tables.base, str(p.settings.project_id), "stream", name)
     state = StreamState(spark, f"{root}/tables", p.settings, p.declared_event_properties, u.stored_property_columns,
-                        p.tables.event_store, p.tables.user_store)
+                        p.event_store, p.user_store)
     return state, f"{root}/checkpoint"
 
 
-def ingest(spark: SparkSession, folder: str, name: str = "ingest", max_files_per_trigger: int | None = None) -> StreamState:
+def ingest(spark: SparkSession, folder: str, name: str = "ingest", max_files_per_trigger: int | None = None,
+           project_id: int = MAIN_PROJECT) -> StreamState:
     """Drain the log of ``folder`` through the ingest stream named ``name``; return its state."""
-    state, ckpt = _state(spark, folder, name)
-    run_stream(spark, pipeline(spark, folder).tables.path("track_log"), state, ckpt,
-               max_files_per_trigger=max_files_per_trigger)
+    state, ckpt = _state(spark, folder, name, project_id)
+    log = read_log(spark, pipeline(spark, folder).tables.path("track_log"), stream=True, max_files_per_trigger=max_files_per_trigger)
+    run_stream(log, state, ckpt)
     return state
 
 
@@ -56,6 +59,21 @@ def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder).rejects_view()
 
 
+def live_tables(spark: SparkSession, folder: str, project_id: int = MAIN_PROJECT) -> DataFrame:
+    """Events and profile of every user in the two tables that one continuous ingest keeps current.
+
+    Drains the log once. To keep the tables current for good, pass ``run_stream``
+    a broker topic from ``read_kafka`` and an interval.
+    """
+    state = ingest(spark, folder, project_id=project_id)
+    events = state.events_view().filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("id")).agg(
+        F.count("*").alias("n_events"), F.max("time").alias("last_time"))
+    profiles = state.users_view().select("id", F.lit(True).alias("has_profile"), "first_id", "second_id")
+    return events.join(profiles, "id", "full_outer").select(
+        "id", F.coalesce("has_profile", F.lit(False)).alias("has_profile"), "first_id", "second_id",
+        F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"), "last_time")
+
+
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per event hour and name from a stateful streaming aggregate."""
     p = pipeline(spark, folder)
@@ -75,12 +93,12 @@ def concurrent_streams_users(spark: SparkSession, folder: str) -> DataFrame:
     """
     ev_state, ev_ckpt = _state(spark, folder, "concurrent_events")
     us_state, us_ckpt = _state(spark, folder, "concurrent_users")
-    log = pipeline(spark, folder).tables.path("track_log")
+    path = pipeline(spark, folder).tables.path("track_log")
     errors: list = []
 
     def run(state, ckpt, events, users_):
         try:
-            run_stream(spark, log, state, ckpt, events=events, users=users_)
+            run_stream(read_log(spark, path, stream=True), state, ckpt, events=events, users=users_)
         except Exception as e:
             errors.append(e)
 
