@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from trackyard.plans import jobs, users
 from trackyard.plans.pipeline import pipeline
+from trackyard.sources.log import BLOCK_OFFSETS, offset_ranges, outside_ranges
 from trackyard.streaming import streams
 
 
@@ -67,3 +68,20 @@ def test_hourly_stream_equals_batch_count(spark, cut_folder):
     expect = ev.groupBy(F.window(F.timestamp_millis("time_ms"), "1 hour").start.alias("window_start"), "event").agg(
         F.count("*").alias("n_events"), F.count_distinct("user_id").alias("n_users"))
     assert _same(got, expect)
+
+
+def test_offset_ranges_merge_and_cover_exactly(spark):
+    """Batches that overlap, leave a gap, fill it later and cross a block."""
+    edge = BLOCK_OFFSETS - 1
+    batches = [[1, 2, 3, 7], [3, 4, 8, edge, edge + 1], [5, 6]]
+    ranges, seen = None, set()
+    for offsets in batches:
+        log = spark.createDataFrame([("t", 0, offset) for offset in offsets], "topic STRING, partition INT, offset BIGINT")
+        if ranges is not None:
+            assert {row["offset"] for row in outside_ranges(log, ranges).collect()} == set(offsets) - seen
+        ranges = offset_ranges(log, ranges)
+        seen |= set(offsets)
+    found = sorted((row["first"], row["last"]) for row in ranges.collect())
+    assert found == [(1, 8), (edge, edge), (edge + 1, edge + 1)]
+    other = spark.createDataFrame([("t", 1, 5), ("u", 0, 5), ("t", 0, 9)], "topic STRING, partition INT, offset BIGINT")
+    assert outside_ranges(other, ranges).count() == 3

@@ -121,16 +121,13 @@ def connected_users(edges: DataFrame, users: DataFrame) -> DataFrame:
     while True:
         by_name = edges.join(labels, "u").groupBy("n").agg(F.min("label").alias("label"))
         cand = edges.join(by_name, "n").groupBy("u").agg(F.min("label").alias("cand"))
-        new = labels.join(cand, "u", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
-        parent = new.select(F.col("u").alias("label"), F.col("label").alias("grand"))
-        new = new.join(parent, "label", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = new.alias("a").join(labels.alias("b"), "u").filter(F.col("a.label") != F.col("b.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        near = labels.join(cand, "u", "left").select(
+            "u", F.least("label", "cand").alias("label"), F.col("label").alias("before")).checkpoint(eager=True)
+        # Labels only fall, and a label's own label can only be lower if some label fell.
+        if near.filter(F.col("label") != F.col("before")).isEmpty():
             return labels
+        parent = near.select(F.col("u").alias("label"), F.col("label").alias("grand"))
+        labels = near.join(parent, "label", "left").select("u", F.least("label", "grand").alias("label")).checkpoint(eager=True)
 
 
 def identity_components(kept: DataFrame, users: DataFrame) -> DataFrame:

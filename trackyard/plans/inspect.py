@@ -188,14 +188,12 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )
-    pos = p.tables.log().filter(F.col("value").isNotNull()).select(
-        "partition", F.struct(F.unix_micros("log_ts"), "partition", "offset").alias("ord"),
-        F.sha2(F.col("value"), 256).alias("h"),
-    )
-    first = pos.groupBy("h").agg(F.min("ord").alias("first_ord"))
-    retries = pos.join(first, "h").filter(F.col("ord") > F.col("first_ord")).groupBy("partition").agg(
-        F.count("*").alias("n_retries")
-    )
+    # Every position is a retry but the first of its payload, so counting both is enough.
+    payloads = p.tables.log().filter(F.col("value").isNotNull()).groupBy(F.sha2("value", 256).alias("h"), "partition").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.unix_micros("log_ts").alias("at"), "partition", "offset")).alias("first"))
+    sent = payloads.select("partition", "n")
+    firsts = payloads.groupBy("h").agg(F.min("first").alias("first")).select("first.partition", F.lit(-1).cast("bigint").alias("n"))
+    retries = sent.unionByName(firsts).groupBy("partition").agg(F.sum("n").alias("n_retries"))
     return per_part.join(retries, "partition", "left").select(
         "partition", "n_rows", "n_positions", (F.col("n_rows") - F.col("n_positions")).alias("n_redelivered"),
         F.coalesce(F.col("n_retries"), F.lit(0)).cast("bigint").alias("n_retries"), "min_offset", "max_offset",

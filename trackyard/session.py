@@ -92,7 +92,7 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 
 
 # Layout version of the folders jobs and streams keep state in; a new layout starts fresh folders.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def run_folder(spark: SparkSession, *keys: str) -> str:

@@ -7,7 +7,7 @@ schema, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trackyard.session import is_file
 
@@ -43,6 +43,40 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
     )
 
 
+# Offsets per block of ``offset_ranges``; a range never crosses blocks, so ranges are joined block by block.
+BLOCK_OFFSETS = 1_000_000
+BLOCK = ["topic", "partition", "block"]
+
+
+def with_block(log: DataFrame) -> DataFrame:
+    """Add the block that each offset lies in."""
+    return log.withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS).cast("bigint"))
+
+
+def offset_ranges(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Gapless offset ranges that cover the log's positions and all ``earlier`` ranges.
+
+    A log without gaps takes one row per million messages, however many batches
+    it came in.
+    """
+    ranges = with_block(log).select(*BLOCK, F.col("offset").alias("first"), F.col("offset").alias("last"))
+    if earlier is not None:
+        ranges = ranges.unionByName(earlier.select(*BLOCK, "first", "last"))
+    by_offset = Window.partitionBy(*BLOCK).orderBy("first", "last")
+    reached = F.max("last").over(by_offset.rowsBetween(Window.unboundedPreceding, -1))
+    begins = ranges.withColumn("begins", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    numbered = begins.withColumn("number", F.sum("begins").over(by_offset.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*BLOCK, "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
+
+
+def outside_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages whose position no range covers."""
+    r = ranges.select(*[F.col(c).alias(f"r_{c}") for c in BLOCK], "first", "last")
+    same_block = [F.col(c) == F.col(f"r_{c}") for c in BLOCK]
+    covered = F.col("offset").between(F.col("first"), F.col("last"))
+    return with_block(log).join(r, [*same_block, covered], "left_anti").drop("block")
+
+
 def distinct_positions(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a redelivered message counts once.
 

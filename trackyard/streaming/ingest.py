@@ -26,7 +26,7 @@ from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
 from trackyard.operators.users_fold import fold_users, replay_records, snapshot_from_store, typed_users
 from trackyard.settings import ProjectSettings
-from trackyard.sources.log import POSITION, read_log
+from trackyard.sources.log import POSITION, offset_ranges, outside_ranges, read_log
 
 
 def read_batches(spark: SparkSession, path: str, below: int | None = None, committed: DataFrame | None = None) -> DataFrame | None:
@@ -61,8 +61,12 @@ class StreamState:
     def committed(self, below: int | None = None) -> DataFrame | None:
         return read_batches(self.spark, self.path("committed"), below)
 
-    def prior(self, table: str, batch_id: int) -> DataFrame | None:
-        return read_batches(self.spark, self.path(table), batch_id, self.committed(batch_id))
+    def newest(self, table: str, below: int | None = None) -> DataFrame | None:
+        """What the newest committed batch (below ``below``) wrote to a table that each batch writes whole."""
+        done = self.committed(below)
+        last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+        written = None if last is None else read_batches(self.spark, self.path(table))
+        return None if written is None else written.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
         path = f"{self.path(table)}/batch_id={batch_id}"
@@ -74,38 +78,27 @@ class StreamState:
     def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Messages of the batch at positions no earlier batch processed."""
         fresh = batch.dropDuplicates(POSITION)
-        seen = self.prior("positions", batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select(*POSITION), POSITION, "left_anti")
-        return fresh
-
-    def previous_users(self, batch_id: int) -> DataFrame:
-        """The users snapshot left by the newest committed batch before ``batch_id``."""
-        done = self.committed(batch_id)
-        last = None
-        if done is not None:
-            row = done.agg(F.max("batch_id").alias("b")).collect()[0]
-            last = row["b"]
-        if last is not None:
-            snap = read_batches(self.spark, self.path("users"))
-            if snap is not None:
-                return snap.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
-        return snapshot_from_store(self.user_store, [c for c, _ in self.user_columns])
+        seen = self.newest("offsets", batch_id)
+        return fresh if seen is None else outside_ranges(fresh, seen)
+
+    def users_snapshot(self, below: int | None = None) -> DataFrame:
+        """The newest users snapshot; the stored table until a batch wrote one."""
+        written = self.newest("users", below)
+        return snapshot_from_store(self.user_store, [c for c, _ in self.user_columns]) if written is None else written
 
     def process(self, batch: DataFrame, batch_id: int, events: bool = True, users: bool = True) -> None:
         """Clean one micro-batch and write its rows of every table, then commit it."""
         cleaned = C.record_table(C.clean(self.new_messages(batch, batch_id), self.settings))
         records = C.profile_payload(self.write(cleaned, "records", batch_id))
-        self.write(records.select(*POSITION), "positions", batch_id)
+        self.write(offset_ranges(records, self.newest("offsets", batch_id)), "offsets", batch_id)
         outcomes = None
         if users and self.settings.with_user_update:
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             at = records.agg(F.max("log_ts")).collect()[0][0]
-            snap, outcomes = fold_users(
-                self.previous_users(batch_id), replay_records(records), ids_only=self.settings.ids_only,
-                partitions=parts, at=at, materialize=lambda df, name: self.write(df, f"_fold_{name}", batch_id),
+            _, outcomes = fold_users(
+                self.users_snapshot(batch_id), replay_records(records), ids_only=self.settings.ids_only, partitions=parts, at=at,
+                materialize=lambda df, name: self.write(df, "users" if name == "snapshot" else f"_fold_{name}", batch_id),
             )
-            self.write(snap, "users", batch_id)
         if events:
             ev = E.conform_to_schema(E.project_events(C.events_branch(records), self.settings), self.event_columns,
                                      self.settings)
@@ -148,15 +141,7 @@ class StreamState:
         return I.backfill(rows, sig).drop("ord", "old_user_id", "signup_pos")
 
     def users_view(self) -> DataFrame:
-        done = self.committed()
-        written = None if done is None else read_batches(self.spark, self.path("users"))
-        if written is None:
-            # Nothing ran yet, or the project leaves user updates off: the stored table stands.
-            snap = snapshot_from_store(self.user_store, [c for c, _ in self.user_columns])
-        else:
-            last = done.agg(F.max("batch_id")).collect()[0][0]
-            snap = written.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
-        return typed_users(snap, self.user_columns, self.settings.zone)
+        return typed_users(self.users_snapshot(), self.user_columns, self.settings.zone)
 
     def rejects_view(self) -> DataFrame:
         r = read_batches(self.spark, self.path("rejects"), committed=self.committed())
@@ -185,18 +170,19 @@ def run_stream(log: DataFrame, state: StreamState, checkpoint: str, *, events: b
 
 def hourly_activity_stream(spark: SparkSession, log_path: str, settings: ProjectSettings, out_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None, wait: bool = True):
-    """Stateful hourly counts per event name, updated as late rows arrive; state is checkpointed.
+    """Stateful hourly counts per event name and user, updated as late rows arrive; state is checkpointed.
 
+    Counts are kept per user, so no state row grows with the number of users;
+    ``hourly_view`` totals them.
     Redelivered positions are removed by streaming deduplication, and each
     micro-batch writes the windows it updated; the newest write of a window is
     its current value. No watermark is set, so no row is ever dropped as late.
     """
     src = read_log(spark, log_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     ev = C.events_branch(C.clean(src.dropDuplicates(POSITION), settings))
-    agg = ev.groupBy(F.window(F.timestamp_millis("time_ms"), "1 hour").alias("w"), "event").agg(
-        F.count("*").alias("n_events"), F.collect_set("user_id").alias("users"))
-    out = agg.select(F.col("w.start").alias("window_start"), "event", "n_events",
-                     F.size("users").cast("bigint").alias("n_users"))
+    agg = ev.groupBy(F.window(F.timestamp_millis("time_ms"), "1 hour").alias("w"), "event", "user_id").agg(
+        F.count("*").alias("n_events"))
+    out = agg.select(F.col("w.start").alias("window_start"), "event", "user_id", "n_events")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
@@ -209,10 +195,9 @@ def hourly_activity_stream(spark: SparkSession, log_path: str, settings: Project
 
 
 def hourly_view(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current value of every (window, event): its newest update."""
+    """Events and distinct users of every hour and event, from the newest update of each user's count."""
     rows = read_batches(spark, out_path)
     if rows is None:
         return spark.createDataFrame([], "window_start TIMESTAMP, event STRING, n_events BIGINT, n_users BIGINT")
-    latest = rows.groupBy("window_start", "event").agg(
-        F.max_by(F.struct("n_events", "n_users"), F.col("batch_id")).alias("v"))
-    return latest.select("window_start", "event", "v.n_events", "v.n_users")
+    latest = rows.groupBy("window_start", "event", "user_id").agg(F.max_by("n_events", "batch_id").alias("n_events"))
+    return latest.groupBy("window_start", "event").agg(F.sum("n_events").alias("n_events"), F.count("user_id").alias("n_users"))
