@@ -17,7 +17,7 @@ def _queries():
         for name, fn in pyinspect.getmembers(mod, pyinspect.isfunction):
             params = list(pyinspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):
-                if name not in ("write_users_changes", "users"):
+                if name != "users":
                     out.append((name, fn))
     return out
 

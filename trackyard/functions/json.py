@@ -21,15 +21,6 @@ DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def parse_object(text: Column) -> Column:
-    """Top-level members of a JSON object as map<string, variant>; NULL unless one object.
-
-    Broken text, duplicate keys at any depth, arrays, scalars and a byte-order mark
-    all give NULL.
-    """
-    return as_object(F.call_function("try_parse_json", text))
-
-
 def as_object(v: Column) -> Column:
     """A variant holding a JSON object as map<string, variant>, else NULL."""
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))

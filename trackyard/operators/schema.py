@@ -69,9 +69,3 @@ def widened_counts(events_branch: DataFrame, new_columns: DataFrame) -> DataFram
         "column_name", "data_type", filled.cast("bigint").alias("n_filled"), unfit.cast("bigint").alias("n_unfit"),
         (total - filled - unfit).cast("bigint").alias("n_null"),
     )
-
-
-def widen(rows: DataFrame, flat_col: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Add one typed column per new column name from the flat field map; NULL when absent or unfit."""
-    return rows.select("*", *[to_new_column(F.col(flat_col)[c], t).alias(c) for c, t in columns])
-

@@ -186,14 +186,6 @@ def project_ids_only(spark: SparkSession, folder: str) -> DataFrame:
     return users(spark, folder).ids_only[0].select("id", "first_id", "second_id", "source_pos")
 
 
-def write_users_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The change set of the users job: upserted rows (changed columns) and deleted ids."""
-    u = users(spark, folder)
-    new = u.users_table
-    old = u.p.user_store
-    return P.users_change_set(old, new, ["first_id", "second_id", *USER_OUTPUT_PROPERTIES])
-
-
 def users_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, deleted or updated by the users job, with the changed columns."""
     u = users(spark, folder)

@@ -84,10 +84,3 @@ def distinct_positions(log: DataFrame) -> DataFrame:
     shuffle is keyed on the full position, which never concentrates on one key.
     """
     return log.dropDuplicates(POSITION)
-
-
-def add_source_pos(log: DataFrame) -> DataFrame:
-    """Lineage string 'partition_offset' of each message."""
-    return log.withColumn(
-        "source_pos", F.concat_ws("_", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    )
