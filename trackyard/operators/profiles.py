@@ -44,9 +44,10 @@ def _sum(numbers: Column) -> Column:
     return F.struct(F.sum(numbers["double"]).alias("double"), F.when(exact, F.try_sum(numbers["decimal"])).alias("decimal"))
 
 
-def _add(left: Column, right: Column) -> Column:
-    """Two ``_number`` structs added, as a double."""
-    return F.coalesce(F.try_add(left["decimal"], right["decimal"]).cast("double"), left["double"] + right["double"])
+def _add(left: Column, right: Column, as_type: str = "double") -> Column:
+    """Two ``_number`` structs added, exactly if both have a decimal."""
+    exact = F.try_add(left["decimal"], right["decimal"])
+    return F.coalesce(exact.cast(as_type), (left["double"] + right["double"]).cast(as_type))
 
 
 def stored_values(user_store: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
@@ -128,6 +129,54 @@ def profile_unset(resolved: DataFrame, user_store: DataFrame, columns) -> DataFr
     )
 
 
+def fold_changes(ops: DataFrame, keys: list[str]) -> DataFrame:
+    """Fold the ordered changes (type, ord, value) of each key to what ``value_text`` and ``increased`` read.
+
+    Everything before the last set, append or unset drops out, and so does that
+    unset (``reset`` says that there was one of the three). What remains is the
+    ``first`` change and the sum of all increments, ``incs``. Appends of anything
+    but text lists and increments by anything but numbers change nothing.
+    """
+    numeric = J.kind(F.col("value")).isin("integer", "number")
+    ops = ops.filter(F.when(F.col("type") == "profile_append", J.is_text_list(F.col("value")))
+                     .when(F.col("type") == "profile_increment", F.coalesce(numeric, F.lit(False))).otherwise(True))
+    resets = ops.filter(F.col("type").isin("profile_set", "profile_append", "profile_unset")).groupBy(*keys).agg(
+        F.max("ord").alias("reset_ord"))
+    ops = ops.join(resets, keys, "left").filter(F.col("reset_ord").isNull() | (F.col("ord") >= F.col("reset_ord")))
+    first = F.struct(F.col("type").alias("type"), F.to_json("value").alias("json"), _number(F.col("value")).alias("num"),
+                     numeric.alias("is_num"))
+    return ops.groupBy(*keys).agg(
+        F.min_by(first, F.when(F.col("type") != "profile_unset", F.col("ord"))).alias("first"),
+        _sum(F.when(F.col("type") == "profile_increment", _number(F.col("value")))).alias("incs"),
+        (F.count("reset_ord") > 0).alias("reset"),
+    )
+
+
+def _starts_numeric() -> Column:
+    """Whether a fold starts from a number, so that increments count."""
+    return (F.col("first.type") == "profile_increment") | F.col("first.is_num")
+
+
+def _total(as_type: str) -> Column:
+    """The number a fold starts from (0 for an increment) plus its increments."""
+    start = F.when(F.col("first.type") == "profile_increment", _zero()).otherwise(F.col("first.num"))
+    alone = start["double"].cast(as_type)
+    return F.when(F.col("incs.double").isNull(), alone).otherwise(_add(start, F.col("incs"), as_type))
+
+
+def value_text() -> Column:
+    """JSON text of a fold's result where there was no value before; null if there is none after."""
+    counted = F.col("incs.double").isNotNull() & _starts_numeric()
+    return F.when(counted, F.to_json(_total("variant"))).otherwise(F.col("first.json"))
+
+
+def increased(text: Column, incs: Column) -> Column:
+    """JSON text of a value that was there before, plus a fold's increments if it is a number."""
+    value = F.call_function("try_parse_json", text)
+    counted = incs["double"].isNotNull() & J.kind(value).isin("integer", "number")
+    return F.when(counted, F.to_json(_add(_number(value), incs, "variant"))).otherwise(text)
+
+
 def apply_mutations(resolved: DataFrame, user_store: DataFrame, columns) -> DataFrame:
     """Final value of every property after folding all profile changes in order.
 
@@ -138,10 +187,7 @@ def apply_mutations(resolved: DataFrame, user_store: DataFrame, columns) -> Data
     """
     low = F.struct(F.lit(-1).cast("bigint").alias("seq"), F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"))
     ops = _ops(resolved, ("profile_set", "profile_set_once", "profile_increment", "profile_append", "profile_unset"))
-    ops = ops.filter(
-        ~((F.col("type") == "profile_append") & ~J.is_text_list(F.col("value")))
-        & ~((F.col("type") == "profile_increment") & ~J.kind(F.col("value")).isin("integer", "number"))
-    ).select("id", "name", "type", "ord", "value")
+    ops = ops.select("id", "name", "type", "ord", "value")
     stored = stored_values(user_store, columns).select(
         "id", "name", F.lit("profile_set").alias("type"), low.alias("ord"), "value"
     )
@@ -150,25 +196,10 @@ def apply_mutations(resolved: DataFrame, user_store: DataFrame, columns) -> Data
         F.max("ord").alias("del_ord")
     )
     ops = ops.join(deletes, "id", "left").filter(F.col("del_ord").isNull() | (F.col("ord") > F.col("del_ord")))
-    resets = ops.filter(F.col("type").isin("profile_set", "profile_append", "profile_unset")).groupBy("id", "name").agg(
-        F.max("ord").alias("k_ord")
-    )
-    ops = ops.join(resets, ["id", "name"], "left").filter(F.col("k_ord").isNull() | (F.col("ord") >= F.col("k_ord")))
-    ops = ops.filter(F.col("type") != "profile_unset")
-    numeric = J.kind(F.col("value")).isin("integer", "number")
-    folded = ops.groupBy("id", "name").agg(
-        F.min_by(F.struct(F.col("type").alias("type"), F.to_json("value").alias("json"),
-                          _number(F.col("value")).alias("num"), numeric.alias("is_num")), F.col("ord")).alias("first"),
-        _sum(F.when(F.col("type") == "profile_increment", _number(F.col("value")))).alias("incs"),
-    )
-    first = F.col("first")
-    is_inc = first["type"] == "profile_increment"
-    base_num = F.when(is_inc, _zero()).when(first["is_num"], first["num"])
-    total = F.when(F.col("incs.double").isNull(), base_num["double"]).otherwise(_add(base_num, F.col("incs")))
-    values = folded.select(
-        "id", "name",
-        total.alias("value_num"),
-        F.when(base_num.isNull(), first["json"]).alias("value_json"),
+    values = fold_changes(ops, ["id", "name"]).filter(F.col("first").isNotNull())
+    values = values.select(
+        "id", "name", F.when(_starts_numeric(), _total("double")).alias("value_num"),
+        F.when(~_starts_numeric(), F.col("first.json")).alias("value_json"),
     )
     # Row existence: a row exists unless a delete is its last write other than unset.
     last_write = resolved.filter(F.col("type") != "profile_unset").groupBy(F.col("resolved_id").alias("id")).agg(

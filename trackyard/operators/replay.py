@@ -1,4 +1,4 @@
-"""Ordered replay of identity steps and profile changes onto the users table.
+"""Ordered replay of identity steps onto the users table.
 
 A signup reads which row currently holds its claimed device, and a profile
 record without a user id reads which row currently holds its distinct id, so
@@ -10,6 +10,11 @@ sorts each partition by (component, order), and one ``mapInPandas`` pass per
 partition replays its components one after another. Different partitions
 replay in parallel on all executors. What happens to each record is passed on
 at once, so a partition holds the users of one component, not its records.
+
+Property values stay out of the replay. It reports the stretches of each user's
+life instead (see ``Stretches``), by which ``trackyard.operators.stretches``
+folds the values with distributed aggregates. Only a replay that reports every
+version of chosen properties carries their values along.
 """
 
 from __future__ import annotations
@@ -32,15 +37,19 @@ REPLAY_INPUT_COLUMNS = [
 REPLAY_OUTPUT_SCHEMA = (
     "out STRING, id STRING, first_id STRING, second_id STRING, source_pos STRING, written BOOLEAN, "
     "props STRING, rec_pos STRING, method STRING, moved_id STRING, moved_second STRING, "
-    "w0 BIGINT, w1 BIGINT, w2 BIGINT, w3 BIGINT"
+    "root STRING, first_step BIGINT, step BIGINT, w0 BIGINT, w1 BIGINT, w2 BIGINT, w3 BIGINT"
 )
 
+# Before every record and every stored row.
+START = (-1, -1, -1, -1)
+
 
 def _is_number_text(t: str) -> bool:
     return bool(t) and (t[0] == "-" or t[0].isdigit())
 
 
-def _as_decimal(t: str | None):
+def _as_decimal(t: str | None) -> Decimal | None:
+    """The number that a JSON text spells, if it is one."""
     if t is None or not _is_number_text(t):
         return None
     try:
@@ -60,9 +69,60 @@ def _is_text_list(t: str) -> bool:
 
 
 def _decimal_json(d: Decimal) -> str:
+    """A number as JSON text without an exponent."""
     return format(d, "f")
 
 
+class Stretches:
+    """The stretches of users' lives between deletes and merges, and where their properties end up.
+
+    A delete ends a user's stretch. A merge ends the stretches of both users and
+    begins one that inherits from both, where the moved user's values win. Users
+    that met neither have no stretch listed: their whole life is one.
+    """
+
+    def __init__(self):
+        self.begun: list[tuple] = []  # (user, order of the record that began it, stretches it inherits from)
+        self.current: dict[int, int] = {}
+
+    def begin(self, rid: int, order: tuple, heirs_of: tuple = ()) -> None:
+        self.current[rid] = len(self.begun)
+        self.begun.append((rid, order, heirs_of))
+
+    def now(self, rid: int) -> int:
+        if rid not in self.current:
+            self.begin(rid, START)
+        return self.current[rid]
+
+    def end(self, rid: int, order: tuple) -> int:
+        """End a user's stretch; what is written to the same id later starts from nothing."""
+        ended = self.now(rid)
+        self.begin(rid, order)
+        return ended
+
+    def report(self, left: dict, out: list) -> None:
+        """Append every stretch to ``out``, with the user ``left`` that holds its values at the end, if any.
+
+        The stretches of one such user are numbered so that each comes after all
+        it inherits from, which are the steps from ``first_step`` on, in rising precedence.
+        """
+        places = {}
+        for rid, last in self.current.items():
+            if rid not in left:
+                continue
+            order, todo = [], [last]
+            while todo:
+                at = todo.pop()
+                order.append(at)
+                todo.extend(self.begun[at][2])
+            first = {}
+            for step, at in enumerate(reversed(order)):
+                first[at] = min([first[before] for before in self.begun[at][2]], default=step)
+                places[at] = {"root": str(rid), "first_step": first[at], "step": step}
+        for at, (rid, order, _) in enumerate(self.begun):
+            out.append(_out_row("stretch", order, id=str(rid), **places.get(at, {})))
+
+
 class UsersState:
     """Users table of one identity component while its records are replayed.
 
@@ -77,6 +137,7 @@ class UsersState:
         self.by_second: dict[str, OrderedDict] = {}
         self.ids_only = ids_only
         self.changed: set[int] = set()
+        self.stretches = Stretches()
 
     def _index(self, rid: int, col: str, old, new):
         idx = self.by_first if col == "first_id" else self.by_second
@@ -155,6 +216,8 @@ def _apply(st: UsersState, rec, out: list) -> None:
             old = st.rows[found]
             moved_first, moved_second = old["first_id"], old["second_id"]
             moved_props = dict(old["props"])
+            if found != u:
+                st.stretches.begin(u, order, (st.stretches.now(u), st.stretches.end(found, order)))
             st.delete(found)
             row = st.ensure(u)
             st.set_identity(u, "second_id", rec.distinct_id)
@@ -172,7 +235,7 @@ def _apply(st: UsersState, rec, out: list) -> None:
         return
     # Profile records: resolve the row, then apply.
     if rec.uid is not None and not (isinstance(rec.uid, float) and pd.isna(rec.uid)):
-        rid, method = int(rec.uid), "user_id"
+        rid = int(rec.uid)
     else:
         rid = st.latest(st.by_second.get(rec.distinct_id))
         method = "second_id"
@@ -181,10 +244,12 @@ def _apply(st: UsersState, rec, out: list) -> None:
             method = "first_id"
         if rid is None:
             method = "unknown_user"
-    out.append(_out_row("resolve", order, id=None if rid is None else str(rid), rec_pos=pos, method=method))
+        out.append(_out_row("resolve", order, id=None if rid is None else str(rid), rec_pos=pos, method=method))
     if rid is None:
         return
     if t == "profile_delete":
+        if rid in st.rows:
+            st.stretches.end(rid, order)
         st.delete(rid)
         return
     if st.ids_only:
@@ -231,19 +296,20 @@ def _props_json(props: dict) -> str:
 
 
 def _finish(st: UsersState, out: list) -> None:
-    """Append the component's final rows to ``out``."""
+    """Append the component's final rows and its stretches to ``out``."""
     for rid, row in st.rows.items():
         out.append(_out_row("row", row["last"], id=str(rid), first_id=row["first_id"], second_id=row["second_id"],
-                            source_pos=row["pos"], written=row["written"], props=_props_json(row["props"])))
+                            source_pos=row["pos"], written=row["written"]))
+    st.stretches.report(st.rows, out)
 
 
 _OUT_COLUMNS = ["out", "id", "first_id", "second_id", "source_pos", "written", "props", "rec_pos", "method",
-                "moved_id", "moved_second", "w0", "w1", "w2", "w3"]
+                "moved_id", "moved_second", "root", "first_step", "step", "w0", "w1", "w2", "w3"]
 
 
 def _frame(out: list) -> pd.DataFrame:
     frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
-    for c in ("w0", "w1", "w2", "w3"):
+    for c in ("first_step", "step", "w0", "w1", "w2", "w3"):
         frame[c] = frame[c].astype("Int64")
     return frame
 
@@ -300,9 +366,10 @@ def replay_partition(batches, ids_only: bool, watched: tuple[str, ...] = (), flu
 def replay(inputs: DataFrame, ids_only: bool = False, watched: tuple[str, ...] = ()) -> DataFrame:
     """Run the ordered replay per identity component (``component`` column of ``inputs``).
 
-    The result holds one 'row' per user left, and what came of each record:
-    'resolve', 'insert' or 'merge', plus a 'version' for every change of an id or
-    of a ``watched`` property.
+    The result holds one 'row' per user left, one 'stretch' per part of a life that
+    a delete or merge bounds, and what came of the records: 'insert' or 'merge' for
+    signups, 'resolve' for profile records without a user id, and a 'version' for
+    every change of an id or of a ``watched`` property if any are named.
 
     Rows are hash-partitioned by component and sorted by (component, phase,
     order) inside each partition; one Python pass per partition replays its
@@ -312,7 +379,7 @@ def replay(inputs: DataFrame, ids_only: bool = False, watched: tuple[str, ...] =
     # No fixed partition count: adaptive execution sizes the shuffle to the data.
     ordered = inp.repartition("component").sortWithinPartitions("component", "phase", "o0", "o1", "o2", "o3", "uid")
     out = ordered.mapInPandas(lambda it: replay_partition(it, ids_only, watched), REPLAY_OUTPUT_SCHEMA)
-    return out.withColumn("id", F.col("id").cast("bigint")).withColumn("moved_id", F.col("moved_id").cast("bigint"))
+    return out.withColumns({c: F.col(c).cast("bigint") for c in ("id", "moved_id", "root")})
 
 
 def payload_json(payload: F.Column) -> F.Column:

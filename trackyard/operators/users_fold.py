@@ -16,11 +16,12 @@ table is read.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trackyard.functions.convert import to_declared
 from trackyard.operators import identity as I
 from trackyard.operators.replay import REPLAY_INPUT_COLUMNS, payload_json, replay, stored_props_json
+from trackyard.operators.stretches import fold_properties
 from trackyard.settings import PROFILE_TYPES
 
 SNAPSHOT_COLUMNS = ["id", "first_id", "second_id", "source_pos", "synced_at", "w0", "w1", "w2", "w3", "props"]
@@ -61,6 +62,9 @@ def replay_records(records: DataFrame, only_signups: bool = False) -> DataFrame:
     return out.withColumn("first_id", null_s).withColumn("second_id", null_s)
 
 
+PROPERTY_CHANGES = tuple(t for t in PROFILE_TYPES if t != "profile_delete")
+
+
 def _collapse_partition(batches, keep_first: bool):
     """Drop identity writes that the next relevant record overwrites unobserved.
 
@@ -71,8 +75,12 @@ def _collapse_partition(batches, keep_first: bool):
     them. With ``keep_first`` the first write of such a run stays too, for
     callers that ask when a value began. Rows are emitted once their fate is
     known; the replay sorts again.
+
+    Property changes of a known user only tell the replay when the user was last
+    written, so the last of such a run stands for it. Unsets, which create no
+    user, form runs of their own. ``keep_first`` keeps all property changes.
     """
-    pending: dict = {}  # (user, flag) -> last write, and whether it is already out
+    pending: dict = {}  # (user, flag or kind of change) -> last write, and whether it is already out
     component = None
     columns = None
     for pdf in batches:
@@ -97,12 +105,15 @@ def _collapse_partition(batches, keep_first: bool):
                     out.append(row)
                 pending[key] = (row, begins and keep_first)
                 continue
+            if t in PROPERTY_CHANGES and uid is not None and not keep_first:
+                pending[uid, "unset" if t == "profile_unset" else "change"] = (row, False)
+                continue
             if t == "signup" or (t in PROFILE_TYPES and uid is None):
                 out.extend(last for last, is_out in pending.values() if not is_out)
                 pending = {}
             elif t == "profile_delete":
                 # A write after a delete begins a new row, so it starts a run of its own.
-                for key in ((uid, True), (uid, False)):
+                for key in ((uid, True), (uid, False), (uid, "unset"), (uid, "change")):
                     last, is_out = pending.pop(key, (None, True))
                     if not is_out:
                         out.append(last)
@@ -114,7 +125,7 @@ def _collapse_partition(batches, keep_first: bool):
 
 
 def collapse(inputs: DataFrame, partitions: int, keep_first: bool = False) -> DataFrame:
-    """Remove unobservable repeated identity writes; exact, and split across range partitions.
+    """Remove unobservable repeated writes; exact, and split across range partitions.
 
     Range partitioning on (component, order) splits even a component holding a
     large share of all records over many tasks.
@@ -137,6 +148,11 @@ def touched_rows(snapshot: DataFrame, log_inputs: DataFrame) -> DataFrame:
     return by_id.unionByName(by_first).unionByName(by_second).dropDuplicates(["id"])
 
 
+def _only(payload: Column, names: tuple[str, ...]) -> Column:
+    """A payload's JSON text with the named properties alone."""
+    return F.to_json(F.map_filter(F.from_json(payload, "map<string,string>"), lambda k, v: k.isin(*names)))
+
+
 def _identity(df: DataFrame, name: str) -> DataFrame:
     return df
 
@@ -175,16 +191,31 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
     by_name = rows.filter(F.col("uid").isNull()).join(
         names.select(F.col("n").alias("distinct_id"), F.col("label").alias("component")), "distinct_id", "left")
     inputs = by_user.unionByName(by_name)
+    # Property values cross into Python only where every version of them is asked for.
+    inputs = inputs.withColumn("payload", _only(F.col("payload"), watched) if watched else F.lit(None).cast("string"))
 
     unknown = inputs.filter(F.col("component").isNull()).select(
         F.lit("resolve").alias("out"), F.lit(None).cast("bigint").alias("id"), F.col("source_pos").alias("rec_pos"),
         F.lit("unknown_user").alias("method"))
+    profiles = log_inputs.filter(F.col("rtype").isin(*PROFILE_TYPES))
+    known = profiles.filter(F.col("uid").isNotNull()).select(
+        F.lit("resolve").alias("out"), F.col("uid").alias("id"), F.col("source_pos").alias("rec_pos"),
+        F.lit("user_id").alias("method"))
     out = replay(collapse(inputs.filter(F.col("component").isNotNull()), partitions, bool(watched)).select(
         *REPLAY_INPUT_COLUMNS), ids_only, watched)
     out = materialize(out, "replayed")
-    outcomes = out.filter(F.col("out") != "row").unionByName(unknown, allowMissingColumns=True)
-
-    replayed = out.filter(F.col("out") == "row")
+    outcomes = out.filter(~F.col("out").isin("row", "stretch")).unionByName(
+        unknown.unionByName(known), allowMissingColumns=True)
+
+    found = out.filter((F.col("out") == "resolve") & F.col("id").isNotNull()).select(
+        F.col("rec_pos").alias("source_pos"), F.col("id").alias("found_id"))
+    changes = profiles.filter(F.col("uid").isNotNull()).withColumn("id", F.col("uid")).unionByName(
+        profiles.filter(F.col("uid").isNull()).join(found, "source_pos").withColumnRenamed("found_id", "id"))
+    if ids_only:
+        changes = changes.limit(0)
+    props = fold_properties(touched, changes, out.filter(F.col("out") == "stretch"))
+    replayed = out.filter(F.col("out") == "row").drop("props").join(props, "id", "left").withColumn(
+        "props", F.coalesce("props", F.lit("{}")))
     old = touched.select(F.col("id").alias("old_id"), F.col("synced_at").alias("old_synced_at"))
     replayed = replayed.join(old, replayed["id"] == old["old_id"], "left").select(
         "id", "first_id", "second_id", "source_pos",
