@@ -116,6 +116,19 @@ def test_shared_passages_stay_once(spark):
         assert sum(line in left for line in lines) <= len(lines) / 3
 
 
+@pytest.mark.parametrize("sizes", [(41, 43), (12,) * 5, (30, 0, 30), (15, 10, 60, 3, 60)])
+def test_passages_of_short_lines_go_as_a_whole(spark, sizes):
+    passage = [prose(n, size) for n, size in enumerate(sizes)]
+    around = [([prose(100 + n, 15), "same line"], ["same end", prose(200 + n, 15)]) for n in range(12)]
+    texts = ["\n".join([*(before[:1]), *passage, *(after[1:])]) for before, after in around]
+    texts += ["\n".join(before + after) for before, after in around]
+    found = {row["doc_id"]: row for row in without_repeated_passages(documents(spark, texts)).collect()}
+    assert found[0]["text"] == texts[0]
+    for own in range(1, 12):
+        assert found[own]["text"] == f"{around[own][0][0]}\n{around[own][1][1]}" and found[own]["n_removed"] == len(sizes)
+    assert all(found[own]["text"] == texts[own] for own in range(12, 24))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=40))
 def test_packing_is_sound(lengths):

@@ -1,14 +1,16 @@
 """Removal of line passages that repeat across documents.
 
-A text is cut into chunks of whole lines. Where to cut depends only on the
-lines around the cut: the hash of every two neighbouring lines decides, so
-lines added before a passage don't shift the cuts inside it. A line of fifty
-words or more is always a chunk of its own. A chunk that occurs again anywhere
-in the corpus is removed, except its first occurrence in the document with the
-smallest id, after its text was compared with the one that stays. Lines at the
-ends of a passage, outside its first and last inner cut, stay.
-
-Everything runs as DataFrame expressions.
+Every line is looked at together with the next one that is not blank. A pair
+that stood earlier in the corpus is repeated: earlier means in a document with
+a smaller id, or further up in the same one. Repeated pairs that share a line
+make up a passage, whatever stands around it, and so does a repeated line of
+fifty words or more by itself. A passage of twenty words or more is removed as
+a whole; only fewer than twenty words before its first or behind its last long
+line stay, as such short lines follow many texts. The first occurrence of a line
+never belongs to a repeated pair, so every line stays somewhere.
+
+Pairs are compared by 128 bits of their SHA-256 digests. Everything runs as
+DataFrame expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,9 @@ from pyspark.sql import functions as F
 
 from trackyard.llm.storage import saved
 
-#: One of so many line pairs ends a chunk.
-CUT_ONE_IN = 4
-#: A line of so many words stands alone.
+#: A line of so many words is a passage by itself.
 LONG_LINE_WORDS = 50
-#: Chunks with fewer words are too common to be passages.
+#: Runs of lines with fewer words are too common to be passages.
 LEAST_WORDS = 20
 
 
@@ -32,47 +32,44 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def _chunk_text(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"] + 1, chunk["last"] - chunk["first"] + 1), "\n")
+def _part(first: Column, last: Column) -> Column:
+    return F.slice("lines", first + 1, last - first + 1)
 
 
-def line_chunks(texts: DataFrame) -> DataFrame:
-    """Chunks that may be passages: ``doc_id``, ``first`` and ``last`` line from 0, and ``print``."""
-    lines = texts.select("doc_id", _lines().alias("lines"))
-    marked = lines.select(
-        "doc_id",
-        "lines",
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("prints"),
-        F.transform("lines", lambda line: _spaces(line) >= LONG_LINE_WORDS - 1).alias("long"),
-    )
+def _is_long(place: Column) -> Column:
+    return _spaces(F.get("lines", place)) >= LONG_LINE_WORDS - 1
 
-    def ends_chunk(place: Column) -> Column:
-        after = place + 1
-        rolling = F.xxhash64(F.get("prints", place - 1), F.get("prints", place))
-        return (
-            (after == F.size("prints"))
-            | F.get("long", place)
-            | F.coalesce(F.get("long", after), F.lit(False))
-            | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0)
-        )
 
-    ends = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), ends_chunk)
-    cut = marked.select("doc_id", "lines", "prints", ends.alias("ends"))
-    chunks = F.transform(
-        "ends",
-        lambda last, number: F.struct(
-            F.when(number == 0, F.lit(0)).otherwise(F.get("ends", number - 1) + 1).alias("first"), last.alias("last")
-        ),
-    )
-    each = cut.select("doc_id", "lines", "prints", F.explode(chunks).alias("chunk"))
-    words = F.aggregate(
-        F.slice("lines", F.col("chunk.first") + 1, F.col("chunk.last") - F.col("chunk.first") + 1),
+def _words(first: Column, last: Column) -> Column:
+    return F.aggregate(
+        _part(first, last),
         F.lit(0),
         lambda total, line: total + F.when(F.trim(line) == "", 0).otherwise(_spaces(F.trim(line)) + 1),
     )
-    own = F.xxhash64(F.slice("prints", F.col("chunk.first") + 1, F.col("chunk.last") - F.col("chunk.first") + 1))
-    several = (F.col("chunk.last") > F.col("chunk.first")) & (words >= LEAST_WORDS)
-    return each.where(several | (words >= LONG_LINE_WORDS)).select("doc_id", "chunk.first", "chunk.last", own.alias("print"))
+
+
+def _print(first: Column, last: Column) -> Column:
+    return F.unhex(F.left(F.sha2(F.array_join(_part(first, last), "\n"), 256), F.lit(32)))
+
+
+def line_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs of neighbouring lines, and long lines: ``doc_id``, ``first`` and ``last`` line from 0, and ``print``."""
+    lines = texts.select("doc_id", _lines().alias("lines"))
+    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda place: F.get("lines", place).rlike(r"\S"))
+    placed = lines.select("doc_id", "lines", filled.alias("filled"))
+    pairs = F.transform(
+        F.slice("filled", F.lit(1), F.greatest(F.size("filled") - 1, F.lit(0))),
+        lambda first, number: F.struct(first.alias("first"), F.get("filled", number + 1).alias("last")),
+    )
+    long = F.transform(
+        F.filter("filled", _is_long),
+        lambda place: F.struct(place.alias("first"), place.alias("last")),
+    )
+    spans = placed.select("doc_id", "lines", F.concat(pairs, long).alias("spans"))
+    printed = F.transform(
+        "spans", lambda span: F.struct(span["first"], span["last"], _print(span["first"], span["last"]).alias("print"))
+    )
+    return spans.select("doc_id", F.inline(printed).alias("first", "last", "print"))
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -87,39 +84,53 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     their text. An empty table gives an empty table.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = saved(line_chunks(texts.where("doc_id is not null")), "chunks")
-    places = chunks.groupBy("print", "doc_id").agg(F.min("first").alias("keeper_first"), F.count("*").alias("n"))
-    repeated = places.groupBy("print").agg(F.min("doc_id").alias("keeper"), F.sum("n").alias("n")).where("n > 1")
+    pairs = saved(line_pairs(texts.where("doc_id is not null")), "pairs")
     repeated = saved(
-        repeated.join(places.drop("n"), (repeated["print"] == places["print"]) & (F.col("keeper") == F.col("doc_id"))).select(
-            repeated["print"], "keeper", "keeper_first"
-        ),
+        pairs.groupBy("print")
+        .agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("print", F.col("kept.doc_id").alias("keeper"), F.col("kept.first").alias("keeper_first")),
         "repeated",
     )
-    met = chunks.join(repeated, "print")
     stays = (F.col("doc_id") == F.col("keeper")) & (F.col("first") == F.col("keeper_first"))
-    wanted = met.where(stays).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", "print")).alias("wanted"))
-    kept_texts = (
-        texts.join(wanted, "doc_id")
-        .select(_lines().alias("lines"), F.explode("wanted").alias("chunk"))
-        .select(F.col("chunk.print").alias("print"), _chunk_text(F.col("lines"), F.col("chunk")).alias("kept_text"))
-    )
-    doubtful = (
-        met.where(~stays)
-        .join(kept_texts, "print")
+    found = (
+        pairs.join(repeated, "print")
+        .where(~stays)
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "last", "kept_text")).alias("doubtful"))
-    )
-    compared = texts.join(doubtful, "doc_id", "left").select("doc_id", "text", _lines().alias("lines"), "doubtful")
-    same = F.filter("doubtful", lambda chunk: _chunk_text(F.col("lines"), chunk) == chunk["kept_text"])
-    removed = F.transform(same, lambda chunk: F.struct(chunk["first"].alias("first"), chunk["last"].alias("last")))
-    decided = compared.select("doc_id", "text", "lines", removed.alias("removed"))
-    rest = F.filter(
-        "lines",
-        lambda _, place: ~F.exists("removed", lambda chunk: (chunk["first"] <= place) & (place <= chunk["last"])),
+        .agg(F.array_sort(F.collect_set(F.struct("first", "last", "print"))).alias("found"))
     )
+    # Rows that share an id may differ in text, so each pair is looked up in the row's own lines.
+    own = F.filter("found", lambda pair: _print(pair["first"], pair["last"]) == pair["print"])
+    met = texts.join(found, "doc_id", "left").select("doc_id", "text", _lines().alias("lines"), "found")
+    met = met.select("doc_id", "text", "lines", own.alias("own"))
+    begins = F.filter("own", lambda pair, n: (n == 0) | (F.get("own", n - 1)["last"] < pair["first"]))
+    ends = F.filter("own", lambda pair, n: (n == F.size("own") - 1) | (F.get("own", n + 1)["first"] > pair["last"]))
+
+    def run(begin: Column, end: Column) -> Column:
+        long = F.filter(F.sequence(begin["first"], end["last"]), _is_long)
+        return F.struct(begin["first"].alias("first"), end["last"].alias("last"), long.alias("long"))
+
+    def passage(run: Column) -> Column:
+        first, last = F.get(run["long"], F.lit(0)), F.get(run["long"], F.size(run["long"]) - 1)
+        few_before = _words(run["first"], first - 1) < LEAST_WORDS
+        few_behind = _words(last + 1, run["last"]) < LEAST_WORDS
+        return F.struct(
+            F.when(few_before, first).otherwise(run["first"]).alias("first"),
+            F.when(few_behind, last).otherwise(run["last"]).alias("last"),
+        )
+
+    passages = F.transform(F.zip_with(begins, ends, run), passage)
+    removed = F.filter(passages, lambda passage: _words(passage["first"], passage["last"]) >= LEAST_WORDS)
+    decided = met.select("doc_id", "text", "lines", removed.alias("removed"))
+
+    def before(passage: Column, number: Column) -> Column:
+        start = F.when(number == 0, F.lit(0)).otherwise(F.get("removed", number - 1)["last"] + 1)
+        return F.slice("lines", start + 1, passage["first"] - start)
+
+    tail = F.slice("lines", F.element_at("removed", -1)["last"] + 2, F.size("lines"))
+    rest = F.flatten(F.concat(F.transform("removed", before), F.array(tail)))
     some = F.coalesce(F.size("removed"), F.lit(0)) > 0
-    n_removed = F.aggregate("removed", F.lit(0), lambda total, chunk: total + chunk["last"] - chunk["first"] + 1)
+    n_removed = F.aggregate("removed", F.lit(0), lambda total, passage: total + passage["last"] - passage["first"] + 1)
     return decided.select(
         "doc_id",
         F.when(some, F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text"),
