@@ -175,6 +175,21 @@ def test_main_text_of_a_page():
     assert main_text(page) == "A & B\nOne two three four\nFive six\nx\ny"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><article><p>Long enough text</p></article></body>",
+        "<body class='sidebar'><p>Long enough text</p></body>",
+        "<div class='content no-comments'><p>Long enough text</p></div><div class='comments'><p>First!</p></div>",
+        "<div class='page-sidebar'><article><p>Long enough text</p></article><div id='comments'><article>First!</article></div></div>",
+        "<div class='banner'><main><p>Long enough text</p></main></div><div class='ad-box'>Buy</div>",
+        "<article><p>Long enough text</p></article><div class='comments-area'><article>A comment longer than the text</article></div>",
+    ],
+)
+def test_names_of_wrappers_do_not_empty_a_page(page):
+    assert main_text(page) == "Long enough text"
+
+
 def test_repeated_branches_of_a_site_are_layout(spark):
     html = [f"<body><div class='top'><p>Same words on each page</p></div><div class='text'><p>{prose(n)}</p></div></body>" for n in range(20)]
     pages = spark.createDataFrame([(n, f"https://www.a.example/{n}", text) for n, text in enumerate(html)], "page_id long, url string, html string")

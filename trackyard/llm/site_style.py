@@ -54,6 +54,8 @@ LAYOUT_NAMES = frozenset(
 #: An article's own header holds its title, a page's header doesn't.
 HEADER_NAMES = frozenset(("header", "masthead"))
 MAIN_ELEMENTS = frozenset(("article", "main"))
+#: Names that begin so, as in no-comments, tell what a page has, not what the element is.
+TELLING_PARTS = frozenset(("has", "no", "with", "without"))
 #: Open elements that end where one of these begins.
 ENDED_BY = {
     "li": frozenset(("li",)),
@@ -67,41 +69,75 @@ ENDED_BY = {
 
 
 class Element:
-    """An open element: its branch, whether it is layout, and whether it lies in an article."""
+    """An open element: its branch, whether it is layout, whether it lies in an article, and the named boxes around it."""
 
-    __slots__ = ("branch", "layout", "main", "name")
+    __slots__ = ("boxes", "branch", "layout", "main", "name")
 
-    def __init__(self, name: str, branch: int, layout: bool, main: bool) -> None:
-        self.name, self.branch, self.layout, self.main = name, branch, layout, main
+    def __init__(self, name: str, branch: int, layout: bool, main: bool, boxes: tuple[int, ...]) -> None:
+        self.name, self.branch, self.layout, self.main, self.boxes = name, branch, layout, main, boxes
 
 
-def _opened(parent: Element, name: str, attributes: str) -> Element:
-    labels = "" if not attributes else " ".join(sorted("".join(found[1:]) for found in _NAMED.findall(attributes)))
-    words = {part.lower() for part in _NAME_PART.findall(labels)} if labels else frozenset()
+def _opened(parent: Element, name: str, attributes: str, plain: list[bool]) -> Element:
+    """The element that a tag opens. If its names stand for layout, it is a box.
+
+    ``plain`` tells of each box whether one of its names has no other words,
+    such as comments or cookie-notice, but not page-sidebar.
+    """
+    labels = sorted("".join(found[1:]) for found in _NAMED.findall(attributes)) if attributes else []
     main = parent.main or name in MAIN_ELEMENTS
     layout = (
         parent.layout
         or name in LAYOUT_ELEMENTS
-        or bool(words & LAYOUT_NAMES)
-        or (not main and (name == "header" or bool(words & HEADER_NAMES)))
+        or (not main and name == "header")
         or bool(attributes and _HIDDEN.search(attributes))
     )
-    style = re.sub(r"[0-9]+", "0", labels) if labels else ""
-    return Element(name, xxhash.xxh3_64_intdigest(f"{parent.branch}/{name}.{style}"), layout, main)
+    boxes = parent.boxes
+    if labels and name not in ("html", "body"):
+        layout_names = LAYOUT_NAMES if main else LAYOUT_NAMES | HEADER_NAMES
+        parts = [[part.lower() for part in _NAME_PART.findall(label)] for label in " ".join(labels).split()]
+        named = [own for own in parts if own and own[0] not in TELLING_PARTS and not layout_names.isdisjoint(own)]
+        if named:
+            boxes = (*boxes, len(plain))
+            plain.append(any(layout_names.issuperset(own) for own in named))
+    style = re.sub(r"[0-9]+", "0", " ".join(labels))
+    return Element(name, xxhash.xxh3_64_intdigest(f"{parent.branch}/{name}.{style}"), layout, main, boxes)
+
+
+def _wrappers(found: list[tuple[str, Element]], plain: list[bool], around_main: set[int]) -> set[int]:
+    """Boxes that hold the article rather than stand beside it.
+
+    These are the boxes around a main element. If no article lies outside all
+    boxes, they are also those with more than half of the page's text, unless
+    their name is plain.
+    """
+    open_texts = [(len(text), element) for text, element in found if not element.layout]
+    if any(element.main and not element.boxes for _, element in open_texts):
+        return around_main
+    sizes, total = [0] * len(plain), 0
+    for size, element in open_texts:
+        if not any(plain[box] and box not in around_main for box in element.boxes):
+            total += size
+            for box in element.boxes:
+                sizes[box] += size
+    return around_main | {box for box, size in enumerate(sizes) if not plain[box] and 2 * size > total}
 
 
 def page_blocks(html: str | None) -> list[tuple[str, tuple[int, ...], bool, bool]]:
     """Text blocks of a page in order: text, branches from the root down, layout or not, in an article or not."""
     html = html or ""
-    root = Element("", 0, False, False)
-    stack, blocks, parts, place = [root], [], [], 0
+    root = Element("", 0, False, False, ())
+    stack, found, parts, place = [root], [], [], 0
+    paths: list[tuple[int, ...]] = []
+    plain: list[bool] = []
+    around_main: set[int] = set()
 
     def finish() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             parts.clear()
             if text:
-                blocks.append((text, tuple(element.branch for element in stack[1:]), stack[-1].layout, stack[-1].main))
+                found.append((text, stack[-1]))
+                paths.append(tuple(element.branch for element in stack[1:]))
 
     while True:
         match = _TAG.search(html, place)
@@ -131,9 +167,15 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[int, ...], bool, bool
             while len(stack) > 1 and _ends(stack[-1].name, name):
                 stack.pop()
             if name not in EMPTY_ELEMENTS:
-                stack.append(_opened(stack[-1], name, match[3] or match[6] or ""))
+                if name == "main":
+                    around_main.update(stack[-1].boxes)
+                stack.append(_opened(stack[-1], name, match[3] or match[6] or "", plain))
     finish()
-    return blocks
+    wrappers = _wrappers(found, plain, around_main) if plain else set()
+    return [
+        (text, path, element.layout or not wrappers.issuperset(element.boxes), element.main)
+        for (text, element), path in zip(found, paths, strict=True)
+    ]
 
 
 def _ends(opened: str, name: str) -> bool:
