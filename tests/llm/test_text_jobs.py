@@ -196,6 +196,14 @@ def test_repeated_branches_of_a_site_are_layout(spark):
     assert {row["page_id"]: row["text"] for row in main_texts(pages).collect()} == {n: prose(n) for n in range(20)}
 
 
+@pytest.mark.parametrize("n_copies,n_others", [(8, 0), (80, 20)])
+def test_copied_pages_keep_their_text(spark, n_copies, n_others):
+    texts = [prose(0)] * n_copies + [prose(n + 1) for n in range(n_others)]
+    rows = [(n, "https://a.example/", f"<body><div class='text'><p>{text}</p></div></body>") for n, text in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in main_texts(pages).collect()} == dict(enumerate(texts))
+
+
 def test_reparameterised_questions(spark):
     question = "A train leaves the old town with Maria at 12 km per hour and Maria walks 5 km to the river before 12 bells"
     changed = question.replace("Maria", "Jonas").replace("12", "40").replace("5 km", "7 km").replace("km", "miles")

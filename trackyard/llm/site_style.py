@@ -21,7 +21,7 @@ from trackyard.llm.storage import saved
 
 #: A branch counts as layout below this share of the highest possible entropy.
 LEAST_IMPORTANCE = 0.35
-#: Pages of a site that must have a branch before its entropy is trusted.
+#: Different pages of a site that must have a branch before its entropy is trusted.
 LEAST_PAGES = 8
 
 _TAG = re.compile(
@@ -194,22 +194,28 @@ def main_text(html: str | None, unimportant: set[int] | frozenset[int] = frozens
     return "\n".join(text for text, branches, _, _ in blocks if unimportant.isdisjoint(branches))
 
 
-def _branch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Content of every branch of every page outside its marked article, as a hash."""
+def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of every page as a hash, and the content of each of its branches outside a marked article."""
     for batch in batches:
-        hosts, branches, contents = [], [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            held: dict[int, xxhash.xxh3_64] = {}
-            for text, path, layout, main in page_blocks(html.as_py()):
-                if not layout and not main:
+        texts, branches, contents = [], [], []
+        for html in batch.column("html"):
+            blocks = [block for block in page_blocks(html.as_py()) if not block[2]]
+            marked = any(main for _, _, _, main in blocks)
+            own, held = xxhash.xxh3_64(), {}
+            for text, path, _, main in blocks:
+                words = text.encode("utf-8", "surrogatepass")
+                if main or not marked:
+                    own.update(words + b"\n")
+                if not main:
                     for branch in path:
-                        held.setdefault(branch, xxhash.xxh3_64()).update(text.encode("utf-8", "surrogatepass"))
-            hosts += [host] * len(held)
-            branches += [branch - 2**63 for branch in held]
-            contents += [content.intdigest() - 2**63 for content in held.values()]
+                        held.setdefault(branch, xxhash.xxh3_64()).update(words)
+            texts.append(own.intdigest() - 2**63)
+            branches.append([branch - 2**63 for branch in held])
+            contents.append([content.intdigest() - 2**63 for content in held.values()])
+        longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(branches, pa.int64()), pa.array(contents, pa.int64())],
-            names=["host", "branch", "content"],
+            [batch.column("host"), pa.array(texts, pa.int64()), pa.array(branches, longs), pa.array(contents, longs)],
+            names=["host", "own", "branches", "contents"],
         )
 
 
@@ -222,11 +228,16 @@ def site_of(url: Column) -> Column:
 def branch_importance(pages: DataFrame) -> DataFrame:
     """Importance of every branch of every site's style tree: ``host``, ``branch``, ``n_pages``, ``importance``.
 
+    The importance is the entropy of the branch's content over the site's
     The importance is the entropy of the branch's content over the site's
     pages, as a share of the entropy that all different contents would have.
+    Pages of a site with the same text count once, so copies don't make an
+    article look like layout.
     """
-    rows = pages.mapInArrow(_branch_rows, "host string, branch long, content long")
-    contents = rows.groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
+    rows = pages.mapInArrow(_page_rows, "host string, own long, branches array<long>, contents array<long>")
+    different = rows.groupBy("host", "own").agg(F.min(F.struct("branches", "contents")).alias("page"))
+    held = different.select("host", F.inline(F.arrays_zip("page.branches", "page.contents")).alias("branch", "content"))
+    contents = held.groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
     branches = contents.groupBy("host", "branch").agg(
         F.sum("n").alias("n_pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n")
     )
