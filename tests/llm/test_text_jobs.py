@@ -196,6 +196,12 @@ def test_repeated_branches_of_a_site_are_layout(spark):
     assert {row["page_id"]: row["text"] for row in main_texts(pages).collect()} == {n: prose(n) for n in range(20)}
 
 
+def test_repeated_branches_of_marked_articles_are_layout(spark):
+    html = [f"<article><p>{prose(n)}</p><div class='about'><p>Same words on each page</p></div></article>" for n in range(20)]
+    pages = spark.createDataFrame([(n, "https://a.example/", text) for n, text in enumerate(html)], "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in main_texts(pages).collect()} == {n: prose(n) for n in range(20)}
+
+
 @pytest.mark.parametrize("n_copies,n_others", [(8, 0), (80, 20)])
 def test_copied_pages_keep_their_text(spark, n_copies, n_others):
     texts = [prose(0)] * n_copies + [prose(n + 1) for n in range(n_others)]

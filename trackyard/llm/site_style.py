@@ -189,13 +189,14 @@ def main_text(html: str | None, unimportant: set[int] | frozenset[int] = frozens
     If the page marks an article, only that counts.
     """
     blocks = [block for block in page_blocks(html) if not block[2]]
-    if any(main for _, _, _, main in blocks):
-        return "\n".join(text for text, _, _, main in blocks if main)
-    return "\n".join(text for text, branches, _, _ in blocks if unimportant.isdisjoint(branches))
+    marked = any(main for _, _, _, main in blocks)
+    return "\n".join(
+        text for text, branches, _, main in blocks if (main or not marked) and unimportant.isdisjoint(branches)
+    )
 
 
 def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of every page as a hash, and the content of each of its branches outside a marked article."""
+    """Text of every page as a hash, and the content of each of its branches."""
     for batch in batches:
         texts, branches, contents = [], [], []
         for html in batch.column("html"):
@@ -206,9 +207,8 @@ def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = text.encode("utf-8", "surrogatepass")
                 if main or not marked:
                     own.update(words + b"\n")
-                if not main:
-                    for branch in path:
-                        held.setdefault(branch, xxhash.xxh3_64()).update(words)
+                for branch in path:
+                    held.setdefault(branch, xxhash.xxh3_64()).update(words)
             texts.append(own.intdigest() - 2**63)
             branches.append([branch - 2**63 for branch in held])
             contents.append([content.intdigest() - 2**63 for content in held.values()])
