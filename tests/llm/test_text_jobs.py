@@ -219,3 +219,15 @@ def test_reparameterised_questions(spark):
     found = {(row["doc_id"], row["item_id"]): row["changed"] for row in benchmark_leaks(documents(spark, texts), benchmark).collect()}
     assert found == {(0, 7): False, (1, 7): True}
     assert template("He met Anna at 3 km.")[0] == ["he", "met", "<name>", "at", "<number>", "<unit>"]
+
+
+def test_edited_short_and_dense_questions(spark):
+    bells = "A train leaves the old town at 12 sharp and then it slowly crosses the wide river before 12 bells ring over the quiet harbour"
+    sums = "Add 3 apples to the red basket on the table and then take 5 pears out of the blue box near the door"
+    dense = "Is 3 4 5 or 6 7 8 or 9 10 11 larger"
+    questions = [bells, sums, dense, "Who wrote Hamlet?"]
+    leaks = [bells.replace("at 12", "at 13"), sums.replace("3", "4").replace("5", "4"), dense, "Who wrote Hamlet?"]
+    texts = [f"{prose(n)}. {leak} {prose(n + 50)}" for n, leak in enumerate(leaks)] + [f"{prose(9)}. Who wrote Faust?"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]): row["changed"] for row in benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): True, (1, 1): True, (2, 2): False, (3, 3): False}
