@@ -1,21 +1,25 @@
 """Every text job and pipeline stage on nulls, empty and long texts, ties, repeated rows and clashing columns."""
 
+import time
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trackyard.llm.fixity import audit, warc_records
 from trackyard.llm.languages import detect_languages, learn
-from trackyard.llm.licences import licence_scan
+from trackyard.llm.licences import licence_scan, scan
 from trackyard.llm.line_chunks import without_repeated_passages
 from trackyard.llm.packing import pack
-from trackyard.llm.personal_data import personal_data
+from trackyard.llm.personal_data import entity_spans, personal_data
 from trackyard.llm.quality_rules import rule_ledger
 from trackyard.llm.queries import tokenizer_path
 from trackyard.llm.set_sketch import near_duplicates
-from trackyard.llm.site_style import main_texts
+from trackyard.llm.site_style import main_text, main_texts
 from trackyard.llm.templates import benchmark_leaks
-from trackyard.llm.tokens import token_pieces
+from trackyard.llm.tokens import token_ids, token_pieces, word_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"word{number}" for number in range(30_000))
@@ -92,3 +96,19 @@ def test_odd_pages(spark):
     assert audit(records, records).count() == 0
     assert audit(records.limit(0), records.limit(0)).count() == 0
     assert {row["damage"] for row in audit(records, records.limit(0)).collect()} == {"missing_in_second"}
+
+
+@pytest.mark.parametrize("part", ["<a", "<!", "<!--", "</script", "0", "0.", "a@", '<a ">"', "<a '", "+1 "])
+def test_a_megabyte_of_broken_text_takes_little_time(part):
+    text = part * (1_000_000 // len(part))
+    begun = time.process_time()
+    for odd in (text, f"{text}>"):
+        main_text(odd)
+        entity_spans(odd)
+        scan(odd)
+    assert time.process_time() - begun < 6
+
+
+def test_marks_of_the_tokenizer_in_a_text():
+    whole = Tokenizer.from_file(tokenizer_path()).encode("hello <|endoftext|> world", add_special_tokens=False).ids
+    assert np.frombuffer(token_ids("hello <|endoftext|> world", word_ids(tokenizer_path())), "<u4").tolist() == [*whole, 1]

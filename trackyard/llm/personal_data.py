@@ -71,7 +71,8 @@ def entity_spans(text: str) -> list[tuple[int, str, int]]:
     spans = [(start, "email", end) for start, end in emails(text)]
     if _DIGIT.search(text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            parts = [part.lstrip("0") for part in match[0].split(".")]
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                 spans.append((match.start(), "ip", match.end()))
         for match in _CARD.finditer(text):
             if 14 <= len(match[0]) <= 2 * 19:

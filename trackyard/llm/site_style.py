@@ -24,8 +24,12 @@ LEAST_IMPORTANCE = 0.35
 #: Different pages of a site that must have a branch before its entropy is trusted.
 LEAST_PAGES = 8
 
+#: Elements nested deeper count as neighbours at this depth, much as in browsers.
+DEEPEST = 100
+
+# No part is read twice: an attribute ends at a < outside quotes, and a > always follows within the searched part.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^\"'<>])*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>",
     re.DOTALL,
 )
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -139,12 +143,16 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[int, ...], bool, bool
                 found.append((text, stack[-1]))
                 paths.append(tuple(element.branch for element in stack[1:]))
 
+    tags_end = html.rfind(">") + 1
     while True:
-        match = _TAG.search(html, place)
-        parts.append(html[place : match.start() if match else len(html)])
+        match = _TAG.search(html, place, tags_end)
         if not match:
+            parts.append(html[place:].partition("<!--")[0])
             break
+        parts.append(html[place : match.start()])
         place = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            break
         name = (match[2] or match[5] or "").lower()
         if not name:
             continue
@@ -157,7 +165,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[int, ...], bool, bool
                     break
             continue
         if name in RAW_ELEMENTS:
-            end = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, place)
+            end = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, place, tags_end)
             place = end.end() if end else len(html)
         elif name in INLINE_ELEMENTS:
             if name == "br":
@@ -167,6 +175,8 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[int, ...], bool, bool
             while len(stack) > 1 and _ends(stack[-1].name, name):
                 stack.pop()
             if name not in EMPTY_ELEMENTS:
+                if len(stack) > DEEPEST:
+                    stack.pop()
                 if name == "main":
                     around_main.update(stack[-1].boxes)
                 stack.append(_opened(stack[-1], name, match[3] or match[6] or "", plain))
@@ -228,7 +238,6 @@ def site_of(url: Column) -> Column:
 def branch_importance(pages: DataFrame) -> DataFrame:
     """Importance of every branch of every site's style tree: ``host``, ``branch``, ``n_pages``, ``importance``.
 
-    The importance is the entropy of the branch's content over the site's
     The importance is the entropy of the branch's content over the site's
     pages, as a share of the entropy that all different contents would have.
     Pages of a site with the same text count once, so copies don't make an

@@ -29,6 +29,8 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
+        #: Tokens such as an end mark that the tokenizer finds anywhere in a text, also inside a word.
+        self.marks = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -56,9 +58,10 @@ def token_ids(text: str | None, words: WordIds) -> bytes:
     """Ids of a text with the end-of-text id behind them; a null text is empty."""
     text = text or ""
     end = np.array([END_OF_TEXT], "<u4").tobytes()
-    if text.isascii() and not any(odd in text for odd in _ODD[1:]):
+    marked = any(mark in text for mark in words.marks)
+    if text.isascii() and not marked and not any(odd in text for odd in _ODD[1:]):
         return b"".join([*map(words.__getitem__, text.lower().split()), end])
-    if any(odd in text for odd in _ODD) or any(0xD800 <= ord(letter) <= 0xDFFF for letter in set(text)):
+    if marked or any(odd in text for odd in _ODD) or any(0xD800 <= ord(letter) <= 0xDFFF for letter in set(text)):
         whole = words.tokenizer.encode(text.encode("utf-8", "replace").decode(), add_special_tokens=False)
         return np.array(whole.ids, "<u4").tobytes() + end
     return b"".join([*map(words.__getitem__, unicodedata.normalize("NFC", text).lower().split()), end])
