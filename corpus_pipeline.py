@@ -31,8 +31,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out. Documents that consist of nothing else go."""
-    cleaned = without_repeated_passages(docs).where("n_removed > 0")
-    cleaned = saved(cleaned.toDF("clean_id", "clean_text", "n_removed").dropDuplicates(["clean_id"]), "cleaned")
+    # Written before it is filtered, or Spark would work out the removed lines anew for each condition.
+    cleaned = saved(without_repeated_passages(docs), "cleaned").where("n_removed > 0")
+    cleaned = cleaned.toDF("clean_id", "clean_text", "n_removed").dropDuplicates(["clean_id"])
     joined = docs.join(cleaned, docs["doc_id"].cast("long") == F.col("clean_id"), "left")
     changed = F.col("clean_id").isNotNull()
     values = {
