@@ -5,19 +5,23 @@ Each takes the session and the folder that holds ``documents``, ``pages`` and
 """
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackyard.llm.filter_audit import filter_interactions
 from trackyard.llm.languages import detect_languages, learn
 from trackyard.llm.licences import licence_scan
 from trackyard.llm.line_chunks import without_repeated_passages
 from trackyard.llm.packing import pack
 from trackyard.llm.personal_data import personal_data
 from trackyard.llm.quality_rules import BASE, WELL_FORMED, rule_ledger
+from trackyard.llm.secret_ledger import secrets
 from trackyard.llm.set_sketch import near_duplicates
 from trackyard.llm.site_style import main_texts
-from trackyard.llm.storage import saved
+from trackyard.llm.spelling import spelling_variants
+from trackyard.llm.storage import saved, shared_folder
 from trackyard.llm.templates import benchmark_leaks
 from trackyard.llm.tokens import token_pieces
 
@@ -101,3 +105,31 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, through a new ledger: numbers by kind, and all places as text."""
+    ledger = f"{shared_folder(spark)}/llm/secret-ledger-{uuid.uuid4().hex}"
+    found = secrets(table(spark, folder, "documents"), ledger)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = _written(F.filter("spans", lambda span: span["kind"] != "key"))
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(base, 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"),
+        count("key"),
+    )
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more frequent words that they are variants of."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, in every order."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
