@@ -1,9 +1,14 @@
 """A sparse matrix of documents and their words, in shards of compressed rows.
 
-Each task cuts its documents into shards and numbers a shard's words in order of
-appearance. Then all different words of all shards are numbered once more, in one
-dictionary for the whole corpus, and every shard takes over its words' numbers.
-So a word crosses the network once per shard, however many documents hold it.
+One dictionary for the whole corpus gives every word a term, a number of 64 bits
+that follows from the word itself. So each task can cut its documents into shards
+and encode them without waiting for the others, and matrices of several runs fit
+together. Inside a shard, entries point to the shard's own list of terms, which
+takes less room.
+
+Two different words get the same term once in 2**64 pairs. The dictionary then
+lists both, and counts per document stay right, since a shard tells its words
+apart by their letters.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 from trackyard.llm.storage import saved
 
 #: A shard ends with the document that brings it to so many words.
-SHARD_WORDS = 8_000_000
+SHARD_WORDS = 4_000_000
 
 
 class Numbers(dict):
@@ -35,31 +40,29 @@ class _Shard:
     def __init__(self) -> None:
         self.numbers, self.n_words = Numbers(), 0
         self.rows: list[pa.Array] = []
-        self.terms: list[np.ndarray] = []
+        self.columns: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
 
     def add(self, text: bytes) -> None:
         words = text.split()
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
-        terms, counts = np.unique(numbers, return_counts=True)
-        self.terms.append(terms)
+        columns, counts = np.unique(numbers, return_counts=True)
+        self.columns.append(columns)
         self.counts.append(counts.astype(np.int32))
         self.n_words += len(words)
 
     def batch(self, shard: int) -> pa.RecordBatch:
-        def one(values: pa.Array) -> pa.ListArray:
-            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-        starts = np.cumsum([0, *map(len, self.terms)])
-        columns = {
-            "shard": pa.array([shard], pa.int64()),
-            "rows": one(pa.concat_arrays(self.rows)),
-            "starts": one(pa.array(starts, pa.int32())),
-            "counts": one(pa.array(np.concatenate(self.counts))),
-            "terms": one(pa.array(np.concatenate(self.terms))),
-            "words": one(pa.array(list(self.numbers), pa.binary()).cast(pa.string())),
+        words = list(self.numbers)
+        lists = {
+            "rows": pa.concat_arrays(self.rows),
+            "starts": pa.array(np.cumsum([0, *map(len, self.columns)]), pa.int32()),
+            "counts": pa.array(np.concatenate(self.counts)),
+            "columns": pa.array(np.concatenate(self.columns)),
+            "terms": pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)),
+            "words": pa.array(words, pa.binary()).cast(pa.string()),
         }
-        return pa.RecordBatch.from_pydict(columns)
+        one = {name: pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own) for name, own in lists.items()}
+        return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), **one})
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,30 +81,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.batch(number)
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the words of a sorted partition. Only the first row of a word keeps the word."""
-    term, last = (TaskContext.get().partitionId() << 32) - 1, None
-    for batch in filter(len, batches):
-        words = batch.column("word")
-        before = pa.concat_arrays([pa.array([last], pa.string()), words.slice(0, len(words) - 1)])
-        new = pc.fill_null(pc.not_equal(words, before), True)
-        terms = term + np.cumsum(new.to_numpy(zero_copy_only=False))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("shard"), batch.column("place"), pa.array(terms), pc.if_else(new, words, None)],
-            names=["shard", "place", "term", "word"],
-        )
-        term, last = int(terms[-1]), words[-1].as_py()
-
-
-def _with_terms(shard: pa.Table, numbers: pa.Table) -> pa.Table:
-    terms = np.empty(numbers.num_rows, np.int64)
-    terms[numbers["place"].to_numpy()] = numbers["term"].to_numpy()
-    own = shard["terms"].combine_chunks()
-    local = own.flatten().to_numpy()
-    column = pa.ListArray.from_arrays(pa.array([0, len(local)], pa.int32()), pa.array(terms[local]))
-    return shard.drop_columns(["words", "terms"]).append_column("terms", column)
-
-
 def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count the words of every text: the matrix and its dictionary.
 
@@ -110,23 +89,16 @@ def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The matrix has one row per shard: ``shard``; ``rows``, the ``row`` of each of
     its texts; ``starts``, where each text's entries begin and, last, where all
-    end; ``counts`` and ``terms``, how often a text holds which word. The
-    dictionary has ``word`` and ``term``. A null or empty text has no entries;
-    an empty table gives no shards and no words.
+    end; ``counts``, how often a text holds a word; ``columns``, the word's place
+    in ``terms``. The dictionary has ``word`` and ``term``. A null or empty text
+    has no entries; an empty table gives no shards and no words.
     """
     kind = texts.schema["row"].dataType.simpleString()
-    lists = f"rows array<{kind}>, starts array<int>, counts array<int>"
     read = texts.select("row", F.col("text").cast("binary").alias("text"))
-    shards = saved(read.mapInArrow(_shards, f"shard long, {lists}, terms array<int>, words array<string>"), "shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    sorted_words = words.repartition("word").sortWithinPartitions("word")
-    numbers = saved(sorted_words.mapInArrow(_terms, "shard long, place int, term long, word string"), "terms")
-    matrix = (
-        shards.groupBy("shard")
-        .cogroup(numbers.select("shard", "place", "term").groupBy("shard"))
-        .applyInArrow(_with_terms, f"shard long, {lists}, terms array<long>")
-    )
-    return matrix, numbers.where("word is not null").select("word", "term")
+    columns = f"shard long, rows array<{kind}>, starts array<int>, counts array<int>, columns array<int>, terms array<long>"
+    shards = saved(read.mapInArrow(_shards, f"{columns}, words array<string>"), "shards")
+    words = shards.select(F.inline(F.arrays_zip("words", "terms")).alias("word", "term"))
+    return shards.drop("words"), saved(words.distinct(), "dictionary")
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
