@@ -9,7 +9,7 @@ a whole; only fewer than twenty words before its first or behind its last long
 line stay, as such short lines follow many texts. The first occurrence of a line
 never belongs to a repeated pair, so every line stays somewhere.
 
-Pairs are compared by 128 bits of their SHA-256 digests. Everything runs as
+Pairs are compared by their SHA-256 digests. Everything runs as
 DataFrame expressions.
 """
 
@@ -49,7 +49,7 @@ def _words(first: Column, last: Column) -> Column:
 
 
 def _print(first: Column, last: Column) -> Column:
-    return F.unhex(F.left(F.sha2(F.array_join(_part(first, last), "\n"), 256), F.lit(32)))
+    return F.unhex(F.sha2(F.array_join(_part(first, last), "\n"), 256))
 
 
 def line_pairs(texts: DataFrame) -> DataFrame:
@@ -72,18 +72,21 @@ def line_pairs(texts: DataFrame) -> DataFrame:
     return spans.select("doc_id", F.inline(printed).alias("first", "last", "print"))
 
 
-def without_repeated_passages(documents: DataFrame) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every document without the passages that stay elsewhere.
 
     Takes ``doc_id`` (long) and ``text``; other columns are ignored. Returns
-    one row per input row: ``doc_id``, ``text`` and ``n_removed``, the number of
-    lines taken out. Only whole lines are removed.
+    one row per input row: ``doc_id``, ``text``, ``n_removed``, the number of
+    lines taken out, and, if columns are named in ``carry``, their values as the
+    struct ``carried``. Only whole lines are removed.
 
     A null text stays null, and an empty one empty. Rows that repeat an id count
     as one document, so their passages stay in each. Rows without an id keep
     their text. An empty table gives an empty table.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carried)
+    carried = ["carried"] if carry else []
     pairs = saved(line_pairs(texts.where("doc_id is not null")), "pairs")
     repeated = saved(
         pairs.groupBy("print")
@@ -101,8 +104,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     )
     # Rows that share an id may differ in text, so each pair is looked up in the row's own lines.
     own = F.filter("found", lambda pair: _print(pair["first"], pair["last"]) == pair["print"])
-    met = texts.join(found, "doc_id", "left").select("doc_id", "text", _lines().alias("lines"), "found")
-    met = met.select("doc_id", "text", "lines", own.alias("own"))
+    met = texts.join(found, "doc_id", "left").select("doc_id", "text", *carried, _lines().alias("lines"), "found")
+    met = met.select("doc_id", "text", *carried, "lines", own.alias("own"))
     begins = F.filter("own", lambda pair, n: (n == 0) | (F.get("own", n - 1)["last"] < pair["first"]))
     ends = F.filter("own", lambda pair, n: (n == F.size("own") - 1) | (F.get("own", n + 1)["first"] > pair["last"]))
 
@@ -121,7 +124,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     passages = F.transform(F.zip_with(begins, ends, run), passage)
     removed = F.filter(passages, lambda passage: _words(passage["first"], passage["last"]) >= LEAST_WORDS)
-    decided = met.select("doc_id", "text", "lines", removed.alias("removed"))
+    decided = met.select("doc_id", "text", *carried, "lines", removed.alias("removed"))
 
     def before(passage: Column, number: Column) -> Column:
         start = F.when(number == 0, F.lit(0)).otherwise(F.get("removed", number - 1)["last"] + 1)
@@ -135,4 +138,5 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         "doc_id",
         F.when(some, F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text"),
         F.when(some, n_removed).otherwise(F.lit(0)).cast("long").alias("n_removed"),
+        *carried,
     )

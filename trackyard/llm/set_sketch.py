@@ -43,8 +43,6 @@ BASE = 1.02
 LIKELY = 0.75 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 #: Shingles of one block of a family, on average.
 BLOCK_SHINGLES = 250_000
-#: Bytes kept of a shingle's code when full sets are compared.
-CODE_BYTES = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -151,7 +149,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch], field: np.ndarray) -> Iterator[
         for text in wanted.column("text"):
             own = _shingles(text.as_py())
             sketches.append(registers(own).tobytes())
-            sets.append(own.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes())
+            sets.append(own.tobytes())
         yield pa.RecordBatch.from_arrays(
             [wanted.column("doc_id"), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
             names=["doc_id", "sketch", "codes"],
@@ -167,10 +165,8 @@ def block_links(block: pa.Table) -> pa.Table:
     ids, side = block.column("doc_id").to_numpy(), block.column("own_block").to_numpy()
     sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.int16).reshape(-1, REGISTERS)
     sets = block.column("codes").to_pylist()
-    sizes = np.array([len(codes) // CODE_BYTES for codes in sets])
-    wide = np.zeros((int(sizes.sum()), 8), np.uint8)
-    wide[:, :CODE_BYTES] = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, CODE_BYTES)
-    values, places = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
+    sizes = np.array([len(codes) // 8 for codes in sets])
+    values, places = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
     ends = np.concatenate([[0], np.cumsum(sizes)])
     held, label, found = np.zeros(len(values), bool), np.arange(len(ids)), []
     across = side.min() != side.max()
