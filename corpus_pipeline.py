@@ -3,6 +3,12 @@
 Each stage takes the session, the documents that its predecessor kept and the
 folder of the tables. Its result is written as Parquet and read back as the next
 stage's documents. All stages but the last return the columns of documents.
+
+A null or empty text, or one without words, fails the quality rules and goes in the
+first stage; the later ones would keep it. Of equal texts the one with the smallest
+id stays. Rows that share an id stay or go together, and a row without an id stays,
+except that passages are taken out of each row by itself. An empty table passes
+every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +37,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out. Documents that consist of nothing else go."""
+    others = tuple(name for name in docs.columns if name != "text")
     # Written before it is filtered, or Spark would work out the removed lines anew for each condition.
-    cleaned = saved(without_repeated_passages(docs), "cleaned").where("n_removed > 0")
-    cleaned = cleaned.toDF("clean_id", "clean_text", "n_removed").dropDuplicates(["clean_id"])
-    joined = docs.join(cleaned, docs["doc_id"].cast("long") == F.col("clean_id"), "left")
-    changed = F.col("clean_id").isNotNull()
-    values = {
-        "text": F.when(changed, F.col("clean_text")).otherwise(docs["text"]),
-        "n_chars": F.when(changed, F.length("clean_text").cast("long")).otherwise(docs["n_chars"]),
-    }
-    kept = joined.where(~changed | (F.trim("clean_text") != ""))
-    return kept.select(*[values.get(name, docs[name]).alias(name) for name in docs.columns])
+    cleaned = saved(without_repeated_passages(docs, carry=others), "cleaned")
+    changed = F.col("n_removed") > 0
+    values = {"text": F.col("text")}
+    if "n_chars" in others:
+        values["n_chars"] = F.when(changed, F.length("text").cast("long")).otherwise(F.col("carried.n_chars"))
+    kept = cleaned.where(~changed | (F.trim("text") != ""))
+    return kept.select(*[values.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
