@@ -79,22 +79,37 @@ def _collapse_partition(batches, keep_first: bool):
     Property changes of a known user only tell the replay when the user was last
     written, so the last of such a run stands for it. Unsets, which create no
     user, form runs of their own. ``keep_first`` keeps all property changes.
+
+    Property changes without a user id that follow one another under one distinct
+    id all reach the same user. The first and the last of such a run go to the
+    replay. The others only get the position of the first as ``like``, so a device
+    that sends most records of a component costs one task little.
     """
     pending: dict = {}  # (user, flag or kind of change) -> last write, and whether it is already out
     component = None
     columns = None
+    run = None  # [distinct id, position of the first record, last record unless that is the first]
     for pdf in batches:
         columns = list(pdf.columns)
         ci = {c: i for i, c in enumerate(columns)}
         out = []
         for row in pdf.itertuples(index=False, name=None):
             comp = row[ci["component"]]
+            t = row[ci["rtype"]]
+            uid = row[ci["uid"]]
+            unnamed = t in PROPERTY_CHANGES and uid is None and not keep_first
+            if run and comp == component and unnamed and run[0] == row[ci["distinct_id"]]:
+                if run[2]:
+                    out.append((*run[2][:-1], run[1]))
+                run[2] = row
+                continue
+            if run and run[2]:
+                out.append(run[2])
+            run = [row[ci["distinct_id"]], row[ci["source_pos"]], None] if unnamed else None
             if comp != component:
                 out.extend(last for last, is_out in pending.values() if not is_out)
                 pending = {}
                 component = comp
-            t = row[ci["rtype"]]
-            uid = row[ci["uid"]]
             if t == "identity":
                 key = (uid, row[ci["flag"]])
                 prev, is_out = pending.get(key, (None, True))
@@ -120,6 +135,8 @@ def _collapse_partition(batches, keep_first: bool):
             out.append(row)
         yield pd.DataFrame(out, columns=columns)
     left = [last for last, is_out in pending.values() if not is_out]
+    if run and run[2]:
+        left.append(run[2])
     if left:
         yield pd.DataFrame(left, columns=columns)
 
@@ -127,11 +144,14 @@ def _collapse_partition(batches, keep_first: bool):
 def collapse(inputs: DataFrame, partitions: int, keep_first: bool = False) -> DataFrame:
     """Remove unobservable repeated writes; exact, and split across range partitions.
 
+    Rows with a value in the added last column ``like`` need no replay: they reach
+    the user that the record at that position reaches.
+
     Range partitioning on (component, order) splits even a component holding a
     large share of all records over many tasks.
     """
     keys = ["component", "phase", "o0", "o1", "o2", "o3"]
-    inputs = inputs.withColumn("uid", F.col("uid").cast("string"))
+    inputs = inputs.withColumn("uid", F.col("uid").cast("string")).withColumn("like", F.lit(None).cast("string"))
     ranged = (inputs.repartitionByRange(partitions, *keys) if partitions else inputs.repartitionByRange(*keys))
     ranged = ranged.sortWithinPartitions(*keys)
     return ranged.mapInPandas(lambda batches: _collapse_partition(batches, keep_first), ranged.schema)
@@ -201,13 +221,17 @@ def fold_users(snapshot: DataFrame, log_inputs: DataFrame, *, ids_only: bool, pa
     known = profiles.filter(F.col("uid").isNotNull()).select(
         F.lit("resolve").alias("out"), F.col("uid").alias("id"), F.col("source_pos").alias("rec_pos"),
         F.lit("user_id").alias("method"))
-    out = replay(collapse(inputs.filter(F.col("component").isNotNull()), partitions, bool(watched)).select(
-        *REPLAY_INPUT_COLUMNS), ids_only, watched)
+    steps = materialize(collapse(inputs.filter(F.col("component").isNotNull()), partitions, bool(watched)), "steps")
+    out = replay(steps.filter(F.col("like").isNull()).select(*REPLAY_INPUT_COLUMNS), ids_only, watched)
     out = materialize(out, "replayed")
+    resolved = out.filter(F.col("out") == "resolve")
+    alike = steps.filter(F.col("like").isNotNull()).select(F.col("source_pos").alias("own_pos"), F.col("like").alias("rec_pos")).join(
+        resolved.select("rec_pos", "out", "id", "method"), "rec_pos").drop("rec_pos").withColumnRenamed("own_pos", "rec_pos")
     outcomes = out.filter(~F.col("out").isin("row", "stretch")).unionByName(
-        unknown.unionByName(known), allowMissingColumns=True)
+        alike.unionByName(unknown).unionByName(known), allowMissingColumns=True)
 
-    found = out.filter((F.col("out") == "resolve") & F.col("id").isNotNull()).select(
+    reached = resolved.select("rec_pos", "id").unionByName(alike.select("rec_pos", "id"))
+    found = reached.filter(F.col("id").isNotNull()).select(
         F.col("rec_pos").alias("source_pos"), F.col("id").alias("found_id"))
     changes = profiles.filter(F.col("uid").isNotNull()).withColumn("id", F.col("uid")).unionByName(
         profiles.filter(F.col("uid").isNull()).join(found, "source_pos").withColumnRenamed("found_id", "id"))
