@@ -38,13 +38,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out. Documents that consist of nothing else go."""
     others = tuple(name for name in docs.columns if name != "text")
-    # Written before it is filtered, or Spark would work out the removed lines anew for each condition.
-    cleaned = saved(without_repeated_passages(docs, carry=others), "cleaned")
+    cleaned = without_repeated_passages(docs, carry=others)
     changed = F.col("n_removed") > 0
+    # Spark moves no filter below a column that depends on the partition. Moved, it would clean every text anew.
+    placed = cleaned.withColumn("part", F.spark_partition_id())
+    kept = placed.where((F.col("part") >= 0) & (~changed | (F.trim("text") != "")))
     values = {"text": F.col("text")}
     if "n_chars" in others:
         values["n_chars"] = F.when(changed, F.length("text").cast("long")).otherwise(F.col("carried.n_chars"))
-    kept = cleaned.where(~changed | (F.trim("text") != ""))
     return kept.select(*[values.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns])
 
 
