@@ -123,17 +123,17 @@ class StreamState:
 
     # -- readers ------------------------------------------------------------
 
-    def events_view(self) -> DataFrame:
-        """Stored events plus committed batch rows, with backfill from every committed signup."""
+    def events_view(self, below: int | None = None) -> DataFrame:
+        """Stored events plus committed batch rows (of batches below ``below``), with backfill from their signups."""
         cols = ["source_pos", "distinct_id", "type", "event", "time", "date", "row_id", "user_id",
                 *[c for c, _ in self.event_columns]]
-        committed = self.committed()
-        new = read_batches(self.spark, self.path("events"), committed=committed)
+        committed = self.committed(below)
+        new = None if committed is None else read_batches(self.spark, self.path("events"), committed=committed)
         stored = self.event_store.select(*[F.col(f"`{c}`") for c in cols])
         rows = stored.withColumn("ord", F.lit(None).cast("struct<seq:bigint,partition:int,offset:bigint>"))
         if new is not None:
             rows = rows.unionByName(new.select(*[F.col(f"`{c}`") for c in cols], "ord"))
-        sig = read_batches(self.spark, self.path("signups"), committed=committed)
+        sig = None if committed is None else read_batches(self.spark, self.path("signups"), committed=committed)
         if sig is None:
             return rows.drop("ord")
         sig = sig.select("original_id", "user_id", "source_pos", F.col("ord.seq").alias("seq"),
