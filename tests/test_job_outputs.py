@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import T0, TOPIC, log_rows, make_folder, record, user_row
-from trackyard.plans import inspect, jobs, reports, users
+from trackyard.plans import inspect, jobs, layout, reports, users
 from trackyard.plans.pipeline import pipeline
 from trackyard.streaming.ingest import StreamState
 
@@ -109,7 +109,7 @@ def test_profile_types_apply_alone(spark, folder):
 def test_counts_and_latest_times(spark, folder):
     assert {row["table_name"]: row["n"] for row in jobs.table_counts(spark, folder).collect()} == {"events": 5, "users": 1}
     assert reports.latest_event_times(spark, folder).count() == 5
-    buckets = jobs.hash_layout(spark, folder)
+    buckets = layout.hash_layout(spark, folder)
     assert buckets.filter(F.col("table_name") == "events").count() == 3
     assert buckets.agg(F.max("bucket")).first()[0] < 48
 

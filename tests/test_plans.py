@@ -6,14 +6,14 @@ import inspect as pyinspect
 
 import pytest
 
-from trackyard.plans import inspect, jobs, reports, users
+from trackyard.plans import inspect, jobs, layout, reports, users
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def _queries():
     out = []
-    for mod in (inspect, reports, users, jobs):
+    for mod in (inspect, reports, users, jobs, layout):
         for name, fn in pyinspect.getmembers(mod, pyinspect.isfunction):
             params = list(pyinspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):

@@ -270,18 +270,6 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hash_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket of every stored row: events over 48 buckets by the full key, users over 12 by id."""
-    p = pipeline(spark, folder)
-    ev = p.tables.event_store.select(
-        F.lit("events").alias("table_name"), F.col("source_pos").alias("row_key"),
-        F.pmod(F.xxhash64(*[F.col(c) for c in EVENT_KEY]), F.lit(48)).cast("int").alias("bucket"))
-    us = p.tables.user_store.select(
-        F.lit("users").alias("table_name"), F.col("id").cast("string").alias("row_key"),
-        F.pmod(F.xxhash64(F.col("id")), F.lit(12)).cast("int").alias("bucket"))
-    return ev.unionByName(us)
-
-
 # -- restart -----------------------------------------------------------------
 
 
