@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from trackyard.llm.components import connected
 from trackyard.llm.set_sketch import SHINGLE_WORDS, near_duplicates, registers
 from trackyard.llm.words import codes_of, shingle_set
@@ -48,6 +49,16 @@ def test_equals_all_pairs(spark):
     assert {row["doc_id"]: row["n_shingles"] for row in found} == {own: len(shingles(text)) for own, text in rows}
 
 
+def test_repeated_ids_link_their_texts_and_lose_none(spark):
+    first, second, third = (" ".join(f"{start}{number}" for number in range(30)) for start in "abc")
+    rows = [(1, first), (5, first), (5, second), (5, third), (7, second), (8, third), (9, "another text of six words")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(row["doc_id"], row["component_id"]) for row in near_duplicates(documents).collect()}
+    assert groups == {(1, 1), (5, 1), (7, 1), (8, 1), (9, 9)}
+    left = corpus_pipeline.near_dedup(spark, documents, "").collect()
+    assert sorted(map(tuple, left)) == sorted([rows[0], *rows[1:4], rows[6]])
+
+
 def test_sketches_merge_by_maximum():
     codes = codes_of([f"w{number}".encode() for number in range(900)])
     left, right = shingle_set(codes[:500]), shingle_set(codes[400:])

@@ -222,8 +222,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = texts.mapInArrow(lambda batches: _set_rows(batches, field), "doc_id long, sketch binary, codes binary")
     links = _links(families, sets)
     copies = sketched.join(classes.drop("keys"), prints, "left").select("doc_id", "n_shingles", "class_id")
-    own = copies.where("class_id != doc_id").groupBy("doc_id").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    repeated = own.where("low != high").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    lowest = copies.groupBy("doc_id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a < last")
+    repeated = copies.join(lowest, "doc_id").where("a < class_id").select("a", F.col("class_id").alias("b"))
     groups = connected(links.union(repeated))
     component = F.coalesce("component", "class_id", "doc_id")
     return copies.join(groups, copies.class_id == groups.node, "left").select(
