@@ -7,7 +7,8 @@ stage's documents. All stages but the last return the columns of documents.
 A null or empty text, or one without words, fails the quality rules and goes in the
 first stage; the later ones would keep it. Of equal texts the one with the smallest
 id stays. Rows that share an id stay or go together, and a row without an id stays,
-except that passages are taken out of each row by itself. An empty table passes
+except that passages are taken out of each row by itself. Where rows of one id hold
+different texts, near dedup keeps them all. An empty table passes
 every stage as an empty one.
 """
 
@@ -50,8 +51,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return only(docs, near_duplicates(docs).where("not kept").select("doc_id"), "left_anti")
+    """Keep one document of each group of near copies. Ids that stand for several texts stay, so that none is lost."""
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    copies = near_duplicates(docs).where("not kept").join(texts.where("low = high"), "doc_id", "left_semi")
+    return only(docs, copies.select("doc_id"), "left_anti")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
