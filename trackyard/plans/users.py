@@ -157,13 +157,13 @@ def merge_chain_report(spark: SparkSession, folder: str) -> DataFrame:
         "id", "step", "n_steps", "source_pos", "device_id", "merged_id", "merged_login")
 
 
-def users_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every user's profile, with the time span in which it was valid.
+def profile_versions(u: Users) -> DataFrame:
+    """Every version of every user's profile with its place in arrival order (``w0`` to ``w3``).
 
     The replay names each record that changed a user. Its raw values are typed
     here, and a version whose typed values equal those before it is left out.
+    Versions with ``w0`` 0 come from the stored table.
     """
-    u = users(spark, folder)
     order = ["w0", "w1", "w2", "w3"]
     shown = ["first_id", "second_id", *USER_OUTPUT_PROPERTIES]
     stored = u.snapshot0.select("id", "first_id", "second_id", F.lit(None).cast("string").alias("source_pos"),
@@ -174,11 +174,17 @@ def users_history(spark: SparkSession, folder: str) -> DataFrame:
     by_time = Window.partitionBy("id").orderBy(*order)
     state = F.struct("deleted", *shown)
     fresh = states.withColumn("same", F.lag(state).over(by_time).eqNullSafe(state)).filter(~F.col("same"))
+    return fresh.withColumn("version", F.row_number().over(by_time).cast("bigint"))
+
+
+def users_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user's profile, with the time span in which it was valid."""
+    versions = profile_versions(users(spark, folder))
     # Only rows taken from the stored table carry no log time.
-    since = fresh.withColumn("valid_from", F.when(F.col("w0") == 1, F.timestamp_micros("w1")))
-    return since.select(
-        "id", F.row_number().over(by_time).cast("bigint").alias("version"), "source_pos", "valid_from",
-        F.lead("valid_from").over(by_time).alias("valid_to"), "deleted", *shown)
+    since = versions.withColumn("valid_from", F.when(F.col("w0") == 1, F.timestamp_micros("w1")))
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return since.select("id", "version", "source_pos", "valid_from", until.alias("valid_to"), "deleted",
+                        "first_id", "second_id", *USER_OUTPUT_PROPERTIES)
 
 
 def project_ids_only(spark: SparkSession, folder: str) -> DataFrame:
