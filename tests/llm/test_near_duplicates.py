@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
+from trackyard.llm import set_sketch
 from trackyard.llm.components import connected
 from trackyard.llm.set_sketch import SHINGLE_WORDS, near_duplicates, registers
 from trackyard.llm.words import codes_of, shingle_set
@@ -49,6 +50,21 @@ def test_equals_all_pairs(spark):
     assert {row["doc_id"]: row["n_shingles"] for row in found} == {own: len(shingles(text)) for own, text in rows}
 
 
+def test_large_families_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_sketch, "BLOCK_SHINGLES", 2_000)
+    rng = random.Random(8)
+    rows = []
+    for share in (0.01, 0.02, 0.03):
+        base = [f"w{rng.randrange(4000)}" for _ in range(200)]
+        for _ in range(60):
+            rows.append((len(rows), " ".join(edited(base, share, rng))))
+    # A chain of texts, in which far links do not touch the head.
+    words = [f"c{number}" for number in range(1500)]
+    rows += [(len(rows) + step, " ".join(words[20 * step : 20 * step + 200])) for step in range(60)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == groups_by_all_pairs(rows)
+
+
 def test_repeated_ids_link_their_texts_and_lose_none(spark):
     first, second, third = (" ".join(f"{start}{number}" for number in range(30)) for start in "abc")
     rows = [(1, first), (5, first), (5, second), (5, third), (7, second), (8, third), (9, "another text of six words")]

@@ -51,9 +51,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = _written(F.filter("spans", lambda span: span["kind"] != "term"))
     return found.select(
         "doc_id",
-        *map(count, ("email", "ip", "card", "phone", "term")),
+        *map(count, ("email", "ip", "card", "phone")),
         F.sha2(base, 256).alias("base_sha256"),
         _written(F.col("spans")).alias("spans"),
+        count("term"),
     )
 
 
@@ -65,7 +66,9 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule ledger of every document with the verdict of the default policy."""
     ledger = rule_ledger(table(spark, folder, "documents"))
-    return ledger.withColumn("base_failed", ~BASE.keeps()).withColumn("kept", BASE.keeps() & WELL_FORMED.keeps())
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = [(~BASE.keeps()).alias("base_failed"), (BASE.keeps() & WELL_FORMED.keeps()).alias("kept")]
+    return ledger.select(*counts, *verdicts, *[name for name in ledger.columns if name not in counts])
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ and equal registers grow more likely with the similarity of two sets.
 2. Bands of four registers hash into buckets. Two sets of similarity 0.75 miss
    each other in all 32 bands once in 200,000 cases.
 3. Classes that share a bucket gather in families. A family is cut into blocks
-   of bounded size and every pair of blocks is compared in a task of its own,
-   so neither a task nor a result grows with the square of a group.
+   of bounded size. Each block is compared in a task of its own, together with
+   the family's head. Members that it connects to the head need no comparison
+   with each other, so only the others meet the rest of the family, again
+   block by block.
 4. Inside a task, the joint likelihood of two sketches rules pairs out; the
    others are confirmed on the full sets. A task returns only links that
    connect something new, at most one fewer than its documents.
@@ -157,12 +159,14 @@ def _set_rows(batches: Iterator[pa.RecordBatch], field: np.ndarray) -> Iterator[
 
 
 def block_links(block: pa.Table) -> pa.Table:
-    """Links that connect the documents of two blocks as all their links would.
+    """Links (``a``, ``b``) that connect the documents of a block as all their links would.
 
-    Pairs lie within a block when both blocks are the same, else across them.
+    Where the block holds guests, only pairs of a guest and a member count.
+    Else every document that is not connected to the first one is also given
+    by itself, as ``a`` without ``b``.
     """
     block = block.sort_by("doc_id")
-    ids, side = block.column("doc_id").to_numpy(), block.column("own_block").to_numpy()
+    ids, side = block.column("doc_id").to_numpy(), block.column("guest").to_numpy(zero_copy_only=False)
     sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.int16).reshape(-1, REGISTERS)
     sets = block.column("codes").to_pylist()
     sizes = np.array([len(codes) // 8 for codes in sets])
@@ -191,7 +195,10 @@ def block_links(block: pa.Table) -> pa.Table:
                     label[label == label[other]] = label[own]
         held[mine] = False
     pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    apart = ids[label != label[0]] if not across else ids[:0]
+    a, b = [*pairs[:, 0].tolist(), *apart.tolist()], [*pairs[:, 1].tolist(), *[None] * len(apart)]
+    family = block.column("family")[0].as_py()
+    return pa.table({"family": pa.array([family] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -218,9 +225,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     classes = saved(classes, "classes")
     families = saved(_families(classes), "families")
-    field = bit_field(families, F.col("doc_id"))
-    sets = texts.mapInArrow(lambda batches: _set_rows(batches, field), "doc_id long, sketch binary, codes binary")
-    links = _links(families, sets)
+    links = _links(families, texts)
     copies = sketched.join(classes.drop("keys"), prints, "left").select("doc_id", "n_shingles", "class_id")
     lowest = copies.groupBy("doc_id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a < last")
     repeated = copies.join(lowest, "doc_id").where("a < class_id").select("a", F.col("class_id").alias("b"))
@@ -246,22 +251,37 @@ def _families(classes: DataFrame) -> DataFrame:
     return members.join(above, "head").select("family", F.col("class_id").alias("doc_id"), "n_shingles").distinct()
 
 
-def _links(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare every two blocks of each family."""
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    placed = families.join(blocks, "family").select("family", "doc_id", "blocks", own.alias("own_block"))
-    dealt = placed.select(
-        "family", "doc_id", "own_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block")
-    ).select(
-        "family",
-        "doc_id",
-        "own_block",
-        F.least("own_block", "other_block").alias("low_block"),
-        F.greatest("own_block", "other_block").alias("high_block"),
-    )
-    return (
-        dealt.join(sets, "doc_id")
-        .groupBy("family", "low_block", "high_block")
-        .applyInArrow(block_links, "a long, b long")
+def _with_sets(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members with the sketch and the full set of their document. Texts of other documents are skipped."""
+    field = bit_field(members, F.col("doc_id"))
+    sets = texts.mapInArrow(lambda batches: _set_rows(batches, field), "doc_id long, sketch binary, codes binary")
+    return members.join(sets, "doc_id")
+
+
+def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect the members of each family as all their links would.
+
+    A family is read once, and once more for each block that its members apart from the head fill.
+    """
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    sizes = saved(families.groupBy("family").agg(blocks, F.min("doc_id").alias("head")), "sizes")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")
+    placed = families.join(sizes, "family").select("family", "doc_id", "n_shingles", "blocks", block)
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    heads = sizes.where("blocks > 1").select("family", F.col("head").alias("doc_id"), every)
+    first = placed.select("family", "doc_id", "block").union(heads).distinct().withColumn("guest", F.lit(False))
+    found = saved(
+        _with_sets(first, texts).groupBy("family", "block").applyInArrow(block_links, "family long, a long, b long"), "found"
     )
+    links = found.where("b is not null").select("a", "b")
+
+    alone = found.where("b is null").select("family", F.col("a").alias("doc_id"))
+    apart = saved(placed.where("blocks > 1").join(alone, ["family", "doc_id"], "left_semi"), "apart")
+    parts = apart.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part")
+    guests = apart.join(parts, "family").select("family", "doc_id", every, part, F.lit(True).alias("guest"))
+    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    members = placed.join(parts, "family").select("family", "doc_id", "block", each, F.lit(False).alias("guest"))
+    rest = _with_sets(saved(guests.union(members), "rest"), texts).groupBy("family", "block", "part")
+    more = rest.applyInArrow(block_links, "family long, a long, b long")
+    return links.union(more.where("b is not null and a != b").select("a", "b"))
