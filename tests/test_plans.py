@@ -33,3 +33,10 @@ def test_report_scan_is_pruned(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in text.split("\n") if "ReadSchema" in line or "FileScan" in line]
     assert schemas and all("flat" not in s and "value" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["drop_transport_fields", "drop_properties",
+                                  "resolve_name_clashes"])
+def test_each_message_is_parsed_once(spark, data_root, name):
+    plan = getattr(inspect, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
