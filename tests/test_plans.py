@@ -35,7 +35,7 @@ def test_report_scan_is_pruned(spark, data_root):
     assert schemas and all("flat" not in s and "value" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["drop_transport_fields", "rename_preset_fields", "drop_properties",
+@pytest.mark.parametrize("name", ["drop_transport_fields", "rename_preset_fields", "rename_properties", "drop_properties",
                                   "resolve_name_clashes"])
 def test_each_message_is_parsed_once(spark, data_root, name):
     plan = getattr(inspect, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
