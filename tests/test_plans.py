@@ -5,7 +5,9 @@ from __future__ import annotations
 import inspect as pyinspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from trackyard.operators import identity
 from trackyard.plans import inspect, jobs, layout, reports, users
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -40,3 +42,15 @@ def test_report_scan_is_pruned(spark, data_root):
 def test_each_message_is_parsed_once(spark, data_root, name):
     plan = getattr(inspect, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_signups_that_grow_with_the_log_are_not_broadcast(spark, tmp_path):
+    order = [F.col("id").alias("seq"), F.lit(0).alias("partition"), F.col("id").alias("offset")]
+    device = F.sha2(F.col("id").cast("string"), 256)
+    spark.range(60_000).select(device.alias("original_id"), F.col("id").alias("user_id"), F.lit("0_1").alias("source_pos"),
+                               *order).write.parquet(f"{tmp_path}/signups")
+    events = spark.range(3).select(device.alias("distinct_id"), F.lit(None).cast("bigint").alias("user_id"),
+                                   F.lit(None).cast("struct<seq:bigint,partition:int,offset:bigint>").alias("ord"))
+    stitched = identity.backfill(events, spark.read.parquet(f"{tmp_path}/signups"))
+    assert sorted(r["user_id"] for r in stitched.collect()) == [0, 1, 2]
+    assert "BroadcastHashJoin" not in stitched._jdf.queryExecution().executedPlan().toString()
