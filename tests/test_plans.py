@@ -7,8 +7,9 @@ import inspect as pyinspect
 import pytest
 from pyspark.sql import functions as F
 
-from trackyard.operators import identity
+from trackyard.operators import clean, identity
 from trackyard.plans import inspect, jobs, layout, reports, users
+from trackyard.settings import ProjectSettings
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -54,3 +55,9 @@ def test_signups_that_grow_with_the_log_are_not_broadcast(spark, tmp_path):
     stitched = identity.backfill(events, spark.read.parquet(f"{tmp_path}/signups"))
     assert sorted(r["user_id"] for r in stitched.collect()) == [0, 1, 2]
     assert "BroadcastHashJoin" not in stitched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fields_are_sorted_without_a_comparator_per_pair(spark):
+    log = spark.createDataFrame([], "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, value STRING")
+    plan = clean.clean(log, ProjectSettings())._jdf.queryExecution().analyzed().toString()
+    assert "sort_array(" in plan and "array_sort(" not in plan
