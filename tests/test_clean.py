@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import log_rows, make_folder, record
+from trackyard.operators import clean as C
 from trackyard.plans import inspect, jobs
 from trackyard.plans.pipeline import pipeline
 
@@ -136,3 +137,16 @@ def test_cleaning_plan_is_jvm_only(spark, folder):
 def test_reject_summary_counts_every_reject(spark, folder):
     total = sum(r["n_records"] for r in jobs.reject_summary(spark, folder).collect())
     assert total == jobs.reject_log(spark, folder).count()
+
+
+def test_only_clashing_names_go_through_the_clash_rules(spark, folder):
+    """Both ways to the flat fields agree, and a record without clashing or reserved names takes the short one."""
+    p = pipeline(spark, folder)
+    log = C.record_table(C.clean(p.log, p.settings)).select("source_pos", "flat")
+    steps = C.fields_apart(C.clean(p.log, p.settings), p.settings).select(
+        "source_pos", F.map_keys("apart").alias("short"), F.transform("resolved", lambda e: e["name"]).alias("long"))
+    rows = {r["source_pos"]: r for r in steps.join(log.select("source_pos", F.map_keys("flat").alias("flat")), "source_pos").collect()}
+    plain, clash = rows[_pos("digit_time")], rows[_pos("clash")]
+    assert sorted(plain["short"]) == sorted(plain["long"]) == sorted(plain["flat"])
+    assert clash["short"] is None
+    assert sorted(clash["flat"]) == sorted(clash["long"])
