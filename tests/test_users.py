@@ -11,7 +11,7 @@ from tests.builders import log_rows, make_folder, record, user_row
 from tests.model import normalize, run_model
 from trackyard.operators.users_fold import replay_records, snapshot_from_store
 from trackyard.plans import jobs, reports, users
-from trackyard.plans.pipeline import pipeline
+from trackyard.plans.pipeline import Pipeline, pipeline
 
 # Made-up identities: devices dev-*, logins login-*, user ids below 1000.
 STORED_USERS = [
@@ -168,3 +168,11 @@ def test_write_users_equals_users_table_and_repeats(spark, folder):
     again = sorted(map(tuple, users.write_users(spark, folder).collect()), key=repr)
     table = sorted(map(tuple, users.users_table(spark, folder).select(*cols).collect()), key=repr)
     assert first == again == table
+
+
+def test_signups_alone_need_no_record_table(spark, folder):
+    """A run of only the signups reads their envelopes and doesn't store all cleaned records first."""
+    p = Pipeline(spark, folder, tag="signups")
+    found = users.users_of(p).signups_only[1].filter(F.col("out") == "insert").select("id", "first_id", "second_id").collect()
+    assert not hasattr(p, "_once_records")
+    assert (700, "dev-new", "login-new") in [tuple(r) for r in found]
