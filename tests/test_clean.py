@@ -150,3 +150,22 @@ def test_only_clashing_names_go_through_the_clash_rules(spark, folder):
     assert sorted(plain["short"]) == sorted(plain["long"]) == sorted(plain["flat"])
     assert clash["short"] is None
     assert sorted(clash["flat"]) == sorted(clash["long"])
+
+
+def test_clash_rules_cost_other_records_nothing(spark, folder):
+    """Rows aren't copied from one projection to the next for clash rules that nearly none of them needs."""
+    p = pipeline(spark, folder)
+
+    def projections(df) -> int:
+        return df._jdf.queryExecution().executedPlan().toString().count("Project [")
+
+    cleaned = C.clean(p.log, p.settings)
+    assert projections(cleaned.select("flat")) <= projections(C.fields_apart(cleaned, p.settings).select("apart")) + 1
+
+
+def test_json_nulls_are_left_out_but_text_null_stays(spark, data_root, tmp_path):
+    log = [record("profile_set", "a", properties={"x": None, "y": "null", "z": 1}), record("profile_set", "b", properties={"y": "null"}),
+           record("profile_unset", "c", properties={"x": None}), record("profile_set", "d", properties={"email": "made up", "z": 1})]
+    p = pipeline(spark, make_folder(spark, str(tmp_path), log_rows(log), f"{data_root}/sf0.001"))
+    rows = C.clean(p.log, p.settings).select("distinct_id", F.array_sort(F.map_keys("payload")).alias("names")).collect()
+    assert {r["distinct_id"]: r["names"] for r in rows} == {"a": ["y", "z"], "b": ["y"], "c": ["x"], "d": ["z"]}
