@@ -57,6 +57,16 @@ def test_signups_that_grow_with_the_log_are_not_broadcast(spark, tmp_path):
     assert "BroadcastHashJoin" not in stitched._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_tables_of_configuration_size_are_broadcast(spark):
+    """A hundred rows are, ten thousand users are not, though they take far less than a megabyte."""
+    def joined(rows: int) -> str:
+        users = spark.range(rows).withColumnRenamed("id", "user")
+        return spark.range(1_000_000).join(users, F.col("id") == F.col("user"))._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in joined(100)
+    assert "BroadcastHashJoin" not in joined(10_000)
+
+
 def test_fields_are_sorted_without_a_comparator_per_pair(spark):
     log = spark.createDataFrame([], "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, value STRING")
     plan = clean.clean(log, ProjectSettings())._jdf.queryExecution().analyzed().toString()
