@@ -169,3 +169,15 @@ def test_json_nulls_are_left_out_but_text_null_stays(spark, data_root, tmp_path)
     p = pipeline(spark, make_folder(spark, str(tmp_path), log_rows(log), f"{data_root}/sf0.001"))
     rows = C.clean(p.log, p.settings).select("distinct_id", F.array_sort(F.map_keys("payload")).alias("names")).collect()
     assert {r["distinct_id"]: r["names"] for r in rows} == {"a": ["y", "z"], "b": ["y"], "c": ["x"], "d": ["z"]}
+
+
+def test_only_messages_that_may_be_refused_keep_their_text(spark, data_root, tmp_path):
+    log = [record("track", "a", event="Buy"), record("profile_set", "b", properties={"x": 1}), "{broken"]
+    p = pipeline(spark, make_folder(spark, str(tmp_path), log_rows(log), f"{data_root}/sf0.001"))
+    assert {r["source_pos"]: r["value"] for r in p.records.collect()} == {"0_100": None, "0_101": log[1], "0_102": log[2]}
+
+
+def test_messages_are_cleaned_in_all_partitions(spark, data_root):
+    """However few bytes they take, messages are spread over the cores before they are cleaned."""
+    log = pipeline(spark, f"{data_root}/sf0.001").log
+    assert log.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

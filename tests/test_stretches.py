@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from trackyard.operators.stretches import fold_properties
+from trackyard.operators.stretches import fold_properties, placed
 
 STRETCH = "id BIGINT, root BIGINT, first_step BIGINT, step BIGINT, w0 BIGINT, w1 BIGINT, w2 BIGINT, w3 BIGINT"
 CHANGE = "id BIGINT, rtype STRING, o0 BIGINT, o1 BIGINT, o2 BIGINT, o3 BIGINT, payload STRING"
@@ -36,3 +36,14 @@ def test_merged_values_win_and_deleted_ones_go(spark):
     rows = fold_properties(stored, changes, stretches).collect()
     got = {r["id"]: {k: json.loads(v) for k, v in json.loads(r["props"]).items()} for r in rows}
     assert got == {1: {"age": 42, "points": 2.5, "city": "X", "name": "A"}, 2: {"age": 99}, 3: {"age": 5}}
+
+
+def test_user_deleted_many_times_costs_no_more_per_change(spark):
+    """Every change of a user meets one stretch, not the list of all."""
+    n = 2_000
+    order = "named_struct('o0', 1L, 'o1', {}, 'o2', 0L, 'o3', 0L)"
+    changes = spark.range(n).selectExpr("7L AS id", "'profile_set' AS type", f"{order.format('id * 2 + 1')} AS ord", "'{}' AS payload")
+    stretches = spark.range(n).selectExpr("7L AS id", "7L AS root", "id AS first_step", "id AS step", "1L AS w0", "id * 2 AS w1", "0L AS w2", "0L AS w3")
+    found = placed(changes, stretches)
+    assert found.filter("step * 2 + 1 = ord.o1 AND root = 7").count() == n
+    assert "collect_list" not in found._jdf.queryExecution().toString()

@@ -26,7 +26,7 @@ from trackyard.operators import identity as I
 from trackyard.operators.clean import order_key
 from trackyard.operators.users_fold import fold_users, replay_records, snapshot_from_store, typed_users
 from trackyard.settings import ProjectSettings
-from trackyard.sources.log import POSITION, offset_ranges, outside_ranges, read_log
+from trackyard.sources.log import POSITION, distinct_positions, offset_ranges, outside_ranges, read_log
 
 
 def read_batches(spark: SparkSession, path: str, below: int | None = None, committed: DataFrame | None = None) -> DataFrame | None:
@@ -77,7 +77,7 @@ class StreamState:
 
     def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Messages of the batch at positions no earlier batch processed."""
-        fresh = batch.dropDuplicates(POSITION)
+        fresh = distinct_positions(batch)
         seen = self.newest("offsets", batch_id)
         return fresh if seen is None else outside_ranges(fresh, seen)
 
